@@ -35,32 +35,52 @@ def duplicate_keys(df: DataFrame, *columns: str, sort: bool = True) -> DataFrame
     return out.orderBy(F.col("count").desc()) if sort else out
 
 
-def _repeated_key_set(df: DataFrame, key: str) -> DataFrame:
-    """Distinct non-NULL keys occurring more than once (small relative to the input)."""
+def _repeated_key_set(df: DataFrame, key: str, scope: tuple[str, ...]) -> DataFrame:
+    """Distinct non-NULL keys occurring more than once within their scope."""
+    cols = [F.col(c).alias(f"__s{i}") for i, c in enumerate(scope)] + [F.col(key).alias(_DUP_FLAG)]
     return (df.where(F.col(key).isNotNull())
-            .groupBy(F.col(key).alias(_DUP_FLAG))
+            .groupBy(*cols)
             .agg(F.count(F.lit(1)).alias("__n"))
             .where(F.col("__n") > 1)
-            .select(_DUP_FLAG))
+            .drop("__n"))
 
 
-def mark_repeated_keys(df: DataFrame, key: str, broadcast_check: bool = True) -> DataFrame:
+def mark_repeated_keys(df: DataFrame, key: str, broadcast_check: bool = True,
+                       scope: tuple[str, ...] = ()) -> DataFrame:
     """Append boolean ``__dup_key``: the row's non-NULL key occurs more than once.
 
-    With ``broadcast_check`` the repeated keys are persisted and measured; a set
-    within ``BROADCAST_KEYS_MAX_*`` is broadcast, a larger one is shuffle-joined.
+    ``scope`` columns (for example a batch id) restrict the count to rows that
+    share them.  With ``broadcast_check`` the repeated keys are persisted and
+    measured; a set within ``BROADCAST_KEYS_MAX_*`` is broadcast, a larger one
+    is shuffle-joined (AQE splits a skewed key on the wide side).
     """
-    keys = _repeated_key_set(df, key)
+    keys = _repeated_key_set(df, key, tuple(scope))
     if broadcast_check:
-        keys = keys.persist()
-        stats = keys.agg(F.count(F.lit(1)).alias("n"),
-                         F.coalesce(F.sum(F.length(_DUP_FLAG)), F.lit(0)).alias("b")).first()
-        if stats["n"] <= BROADCAST_KEYS_MAX_ROWS and stats["b"] <= BROADCAST_KEYS_MAX_BYTES:
-            keys = F.broadcast(keys)
-    joined = df.join(keys, df[key] == keys[_DUP_FLAG], "left")
+        keys = checked_broadcast(keys, F.length(_DUP_FLAG))
+    cond = df[key] == keys[_DUP_FLAG]
+    for i, c in enumerate(scope):
+        cond = cond & (df[c] == keys[f"__s{i}"])
+    joined = df.join(keys, cond, "left")
     return joined.select(*[df[c] for c in df.columns], keys[_DUP_FLAG].isNotNull().alias(_DUP_FLAG))
 
 
+def checked_broadcast(small: DataFrame, row_bytes: Column | None = None,
+                      max_rows: int = BROADCAST_KEYS_MAX_ROWS,
+                      max_bytes: int = BROADCAST_KEYS_MAX_BYTES) -> DataFrame:
+    """Persist ``small``, measure it, and mark it for broadcast only within the bounds.
+
+    Beyond the bounds the persisted frame is returned as is and the join
+    shuffles both sides.  Persisted blocks lost with an executor are recomputed
+    from lineage.
+    """
+    small = small.persist()
+    size = F.coalesce(F.sum(row_bytes), F.lit(0)) if row_bytes is not None else F.lit(0)
+    stats = small.agg(F.count(F.lit(1)).alias("n"), size.alias("b")).first()
+    if stats["n"] <= max_rows and stats["b"] <= max_bytes:
+        return F.broadcast(small)
+    return small
+
+
 def issues_expression(rules: list[QualityRule], duplicate_flag: Column | None = None) -> Column:
     """``array<string>`` of broken rule ids: row rules in order, then the unique rule."""
     row_rules = [r for r in rules if not r.is_unique]
@@ -84,15 +104,16 @@ def unique_rule_key(rules: list[QualityRule], key: str) -> str:
 
 
 def tag_violations(df: DataFrame, rules: list[QualityRule], key: str = "incident_id",
-                   broadcast_check: bool = True) -> DataFrame:
+                   broadcast_check: bool = True, scope: tuple[str, ...] = ()) -> DataFrame:
     """Input columns plus ``quality_issues`` (``[]`` when clean, never NULL).
 
-    Duplicates are counted over all input rows, invalid ones included; every
-    copy of a repeated non-NULL key is tagged, NULL keys never are.
+    Duplicates are counted over all input rows, invalid ones included (within
+    ``scope``, e.g. per batch file); every copy of a repeated non-NULL key is
+    tagged, NULL keys never are.
     """
     unique_rule_key(rules, key)
     if any(r.is_unique for r in rules):
-        marked = mark_repeated_keys(df, key, broadcast_check)
+        marked = mark_repeated_keys(df, key, broadcast_check, scope)
         return marked.select(*df.columns, issues_expression(rules, F.col(_DUP_FLAG)).alias(ISSUES))
     return df.select(*df.columns, issues_expression(rules).alias(ISSUES))
 

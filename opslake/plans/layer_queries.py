@@ -66,6 +66,10 @@ IS_RESOLVED_SQL = _EXTRACT_SILVER + "SELECT incident_id, status, is_resolved FRO
 CREATED_DATE_SQL = _EXTRACT_SILVER + "SELECT incident_id, created_at, created_date FROM s"
 STATUS_CONSISTENT_SQL = _EXTRACT_SILVER + "SELECT incident_id, status, resolved_at, resolution_status_consistent FROM s"
 SILVER_ENRICH_SQL = "WITH src AS (SELECT * FROM bronze_current)\n" + SILVER_COLUMNS_SQL
+BRONZE_CURRENT_SQL = "SELECT * FROM bronze_current"
+_BRONZE_SILVER = "WITH src AS (SELECT * FROM bronze_current), s AS (" + SILVER_COLUMNS_SQL + ")\n"
+BRONZE_SUMMARY_SQL = _BRONZE_SILVER + SUMMARY_OF_S_SQL
+BRONZE_RESOLUTION_SQL = _BRONZE_SILVER + RESOLUTION_OF_S_SQL
 FILTER_RESOLVED_SQL = "SELECT * FROM bronze_current WHERE status = 'RESOLVED' AND resolved_at IS NOT NULL"
 
 _GATE_ROW = "SELECT '{g}' AS gate, CAST({v} AS BIGINT) AS violations, CAST({v} AS BIGINT) = 0 AS passed"
