@@ -29,9 +29,14 @@ def is_safe_batch_id(batch_id) -> Column:
     return F.coalesce(c.rlike(_SAFE_JAVA), F.lit(False))
 
 
+def is_safe_id(batch_id) -> bool:
+    """Driver-side form of ``is_safe_batch_id``."""
+    return isinstance(batch_id, str) and _SAFE.fullmatch(batch_id) is not None
+
+
 def check_batch_id(batch_id: str) -> str:
     """Driver-side check before a batch id is used in a folder name."""
-    if not isinstance(batch_id, str) or _SAFE.fullmatch(batch_id) is None:
+    if not is_safe_id(batch_id):
         raise ValueError(f"unsafe batch id: {batch_id!r}")
     return batch_id
 

@@ -42,3 +42,16 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
     return bool(fs.rename(s, d))
+
+
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int, str]]:
+    """``(name, modification_ms, length, full_path)`` of the plain files in ``path``."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return []
+    out = []
+    for s in fs.listStatus(p):
+        if s.isFile():
+            out.append((s.getPath().getName(), int(s.getModificationTime()), int(s.getLen()),
+                        s.getPath().toString()))
+    return out
