@@ -77,6 +77,9 @@ def rules_from_rows(rows) -> list[QualityRule]:
             min_value=d.get("min_value"), max_value=d.get("max_value"),
             label=d.get("label"), position=d.get("position") or 0, note=d.get("note"),
         ))
+    ids = [r.rule_id for r in out]
+    if len(set(ids)) != len(ids):
+        raise ValueError("rule ids must be unique")
     return sorted(out, key=lambda r: r.position)
 
 

@@ -9,8 +9,8 @@ Duplicate keys are found with a partial (map-side) aggregate on the key alone
 and joined back.  A hot key - one id holding a large share of all rows - costs
 one row after the partial aggregate, and on the join side AQE splits the
 skewed partition of the wide input.  When the set of repeated keys is small,
-which is checked by counting it first, it is broadcast so the wide rows are not
-shuffled at all.
+which is checked by measuring it first, it is broadcast so the wide rows are
+not shuffled at all.
 """
 
 from __future__ import annotations
@@ -50,9 +50,9 @@ def mark_repeated_keys(df: DataFrame, key: str, broadcast_check: bool = True,
     """Append boolean ``__dup_key``: the row's non-NULL key occurs more than once.
 
     ``scope`` columns (for example a batch id) restrict the count to rows that
-    share them.  With ``broadcast_check`` the repeated keys are persisted and
-    measured; a set within ``BROADCAST_KEYS_MAX_*`` is broadcast, a larger one
-    is shuffle-joined (AQE splits a skewed key on the wide side).
+    share them.  With ``broadcast_check`` the repeated keys are measured first;
+    a set within ``BROADCAST_KEYS_MAX_*`` is broadcast, a larger one is
+    shuffle-joined (AQE splits a skewed key on the wide side).
     """
     keys = _repeated_key_set(df, key, tuple(scope))
     if broadcast_check:
@@ -67,13 +67,13 @@ def mark_repeated_keys(df: DataFrame, key: str, broadcast_check: bool = True,
 def checked_broadcast(small: DataFrame, row_bytes: Column | None = None,
                       max_rows: int = BROADCAST_KEYS_MAX_ROWS,
                       max_bytes: int = BROADCAST_KEYS_MAX_BYTES) -> DataFrame:
-    """Persist ``small``, measure it, and mark it for broadcast only within the bounds.
+    """Measure ``small`` and mark it for broadcast only within the bounds.
 
-    Beyond the bounds the persisted frame is returned as is and the join
-    shuffles both sides.  Persisted blocks lost with an executor are recomputed
-    from lineage.
+    The measurement is its own (narrow, partially aggregated) job; nothing is
+    cached, so no memory is held between queries.  Beyond the bounds the frame
+    is returned as is and the join shuffles both sides, where AQE can still
+    split a skewed key.
     """
-    small = small.persist()
     size = F.coalesce(F.sum(row_bytes), F.lit(0)) if row_bytes is not None else F.lit(0)
     stats = small.agg(F.count(F.lit(1)).alias("n"), size.alias("b")).first()
     if stats["n"] <= max_rows and stats["b"] <= max_bytes:
@@ -82,16 +82,20 @@ def checked_broadcast(small: DataFrame, row_bytes: Column | None = None,
 
 
 def issues_expression(rules: list[QualityRule], duplicate_flag: Column | None = None) -> Column:
-    """``array<string>`` of broken rule ids: row rules in order, then the unique rule."""
-    row_rules = [r for r in rules if not r.is_unique]
-    unique_rules = [r for r in rules if r.is_unique]
-    tags = F.array(*[F.when(violation(r), F.lit(r.rule_id)) for r in row_rules]) if row_rules \
-        else F.array().cast("array<string>")
-    tags = F.array_compact(tags)
+    """``array<string>`` of broken rule ids: row rules in order, then the unique rule.
+
+    A concatenation of one-element-or-empty arrays: no higher-order function,
+    so the expression (and any filter on its size) stays in generated code.
+    """
+    empty = F.array().cast("array<string>")
+    parts = [F.when(violation(r), F.array(F.lit(r.rule_id))).otherwise(empty)
+             for r in rules if not r.is_unique]
     if duplicate_flag is not None:
-        for r in unique_rules:
-            tags = F.when(duplicate_flag, F.array_append(tags, F.lit(r.rule_id))).otherwise(tags)
-    return F.array_distinct(tags)
+        parts += [F.when(duplicate_flag, F.array(F.lit(r.rule_id))).otherwise(empty)
+                  for r in rules if r.is_unique]
+    if not parts:
+        return empty
+    return F.concat(*parts) if len(parts) > 1 else parts[0]
 
 
 def unique_rule_key(rules: list[QualityRule], key: str) -> str:
