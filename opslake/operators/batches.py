@@ -53,9 +53,10 @@ def ordered_safe_files(landing: DataFrame) -> DataFrame:
                            F.row_number().over(Window.orderBy("landed_at", "file_name")).cast("bigint"))
 
 
-def tag_batches(records: DataFrame, rules: list[QualityRule], key: str = "incident_id") -> DataFrame:
+def tag_batches(records: DataFrame, rules: list[QualityRule], key: str = "incident_id",
+                broadcast_check: bool = True) -> DataFrame:
     """Tag parsed batch records with duplicates counted within each batch only."""
-    return tag_violations(records, rules, key, scope=("batch_id",))
+    return tag_violations(records, rules, key, broadcast_check=broadcast_check, scope=("batch_id",))
 
 
 def rebuild_from_batches(tagged: DataFrame, order: DataFrame, columns, key: str = "incident_id") -> DataFrame:

@@ -42,7 +42,15 @@ def check_upsert(existing: DataFrame, incoming: DataFrame, key: str) -> None:
 
 
 def upsert_by_key(existing: DataFrame, incoming: DataFrame, key: str = "incident_id",
-                  broadcast_check: bool = True) -> DataFrame:
-    """Existing rows not touched by the batch, plus every incoming row, in existing column order."""
-    check_upsert(existing, incoming, key)
+                  broadcast_check: bool = True, keys_known_unique: bool = False) -> DataFrame:
+    """Existing rows not touched by the batch, plus every incoming row, in existing column order.
+
+    ``keys_known_unique`` skips the repeated-key check (one extra job) for
+    batches whose keys are unique by construction, such as validated rows.
+    """
+    if keys_known_unique:
+        if set(existing.columns) != set(incoming.columns):
+            raise UpsertError("incoming columns differ from the existing snapshot")
+    else:
+        check_upsert(existing, incoming, key)
     return union_aligned(retain_unmatched(existing, incoming, key, broadcast_check), incoming)

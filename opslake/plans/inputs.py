@@ -15,6 +15,17 @@ from ..sources.contract import ContractField, fields_from_table
 from ..sources.tables import conform, read_table
 
 
+_CONFIG_CACHE: dict[tuple[str, str, str], list] = {}
+
+
+def _config(spark: SparkSession, folder: str, name: str, load):
+    """Small configuration tables are read once per application and folder."""
+    key = (spark.sparkContext.applicationId, folder, name)
+    if key not in _CONFIG_CACHE:
+        _CONFIG_CACHE[key] = load()
+    return _CONFIG_CACHE[key]
+
+
 class Inputs:
     """Tables of one folder: ``incident_extract``, ``bronze_current``, ``batch_lines`` ..."""
 
@@ -28,11 +39,13 @@ class Inputs:
 
     @cached_property
     def rules(self) -> list[QualityRule]:
-        return rules_from_table(self.table("quality_rules"))
+        return _config(self.spark, self.folder, "quality_rules",
+                       lambda: rules_from_table(self.table("quality_rules")))
 
     @cached_property
     def fields(self) -> list[ContractField]:
-        return fields_from_table(self.table("contract_fields"))
+        return _config(self.spark, self.folder, "contract_fields",
+                       lambda: fields_from_table(self.table("contract_fields")))
 
     def rules_of_kind(self, kind: str) -> list[QualityRule]:
         return [r for r in self.rules if r.check_kind == kind]

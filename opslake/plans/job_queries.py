@@ -108,8 +108,9 @@ def job_silver(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _silver_lake(spark, folder, label):
+    """A lake whose current Silver is the enrichment of bronze_current (not gated here)."""
     inp, lake = _bronze_lake(spark, folder, label)
-    jobs.job_silver(lake)
+    lake.silver.publish(silver_enrich(lake.bronze.read_current()))
     return inp, lake
 
 

@@ -72,22 +72,40 @@ BRONZE_SUMMARY_SQL = _BRONZE_SILVER + SUMMARY_OF_S_SQL
 BRONZE_RESOLUTION_SQL = _BRONZE_SILVER + RESOLUTION_OF_S_SQL
 FILTER_RESOLVED_SQL = "SELECT * FROM bronze_current WHERE status = 'RESOLVED' AND resolved_at IS NOT NULL"
 
+# Row predicates of the data gates (TRUE = offending row), over Silver ``s``,
+# the summary ``a`` or the resolution table ``r``.
+DURATION_VIOLATION_SQL = """(is_resolved IS NULL
+    OR (is_resolved AND (incident_duration_minutes IS NULL OR incident_duration_minutes < 0))
+    OR (NOT is_resolved AND incident_duration_minutes IS NOT NULL))"""
+DERIVED_VIOLATION_SQL = """(coalesce(severity NOT IN ('SEV1','SEV2','SEV3','SEV4'), true)
+    OR coalesce(status NOT IN ('OPEN','RESOLVED'), true) OR created_at IS NULL
+    OR severity_priority IS NULL OR created_date IS NULL OR is_resolved IS NULL)"""
+LIFECYCLE_VIOLATION_SQL = """(coalesce(status NOT IN ('OPEN','RESOLVED'), true)
+    OR (status = 'RESOLVED' AND resolved_at IS NULL) OR (status = 'OPEN' AND resolved_at IS NOT NULL)
+    OR NOT coalesce(resolution_status_consistent, false))"""
+SUMMARY_COUNT_VIOLATION_SQL = """(incident_count IS NULL OR incident_count <= 0
+    OR resolved_count IS NULL OR resolved_count < 0 OR open_count IS NULL OR open_count < 0
+    OR resolved_count + open_count <> incident_count)"""
+RESOLUTION_METRIC_VIOLATION_SQL = """(resolved_incident_count IS NULL OR resolved_incident_count <= 0
+    OR duration_observation_count IS NULL OR duration_observation_count < 0
+    OR duration_observation_count > resolved_incident_count
+    OR avg_resolution_minutes < 0 OR median_resolution_minutes < 0 OR max_resolution_minutes < 0
+    OR (duration_observation_count = 0 AND (avg_resolution_minutes IS NOT NULL
+        OR median_resolution_minutes IS NOT NULL OR max_resolution_minutes IS NOT NULL))
+    OR (duration_observation_count > 0 AND (avg_resolution_minutes IS NULL
+        OR median_resolution_minutes IS NULL OR max_resolution_minutes IS NULL)))"""
+
 _GATE_ROW = "SELECT '{g}' AS gate, CAST({v} AS BIGINT) AS violations, CAST({v} AS BIGINT) = 0 AS passed"
 
 GATE_SILVER_COLUMNS_SQL = _GATE_ROW.format(g="gate_silver_columns", v="0")
 GATE_ROW_COUNT_SQL = _EXTRACT_SILVER + _GATE_ROW.format(
     g="gate_row_count", v="abs((SELECT count(*) FROM s) - (SELECT count(*) FROM incident_extract))")
-GATE_DURATIONS_SQL = _EXTRACT_SILVER + _GATE_ROW.format(g="gate_durations", v="""(SELECT count(*) FROM s WHERE
-    is_resolved IS NULL OR (is_resolved AND (incident_duration_minutes IS NULL OR incident_duration_minutes < 0))
-    OR (NOT is_resolved AND incident_duration_minutes IS NOT NULL))""")
-GATE_DERIVED_FIELDS_SQL = _EXTRACT_SILVER + _GATE_ROW.format(g="gate_derived_fields", v="""(SELECT count(*) FROM s WHERE
-    coalesce(severity NOT IN ('SEV1','SEV2','SEV3','SEV4'), true)
-    OR coalesce(status NOT IN ('OPEN','RESOLVED'), true) OR created_at IS NULL
-    OR severity_priority IS NULL OR created_date IS NULL OR is_resolved IS NULL)""")
-GATE_LIFECYCLE_SQL = _EXTRACT_SILVER + _GATE_ROW.format(g="gate_lifecycle", v="""(SELECT count(*) FROM s WHERE
-    coalesce(status NOT IN ('OPEN','RESOLVED'), true)
-    OR (status = 'RESOLVED' AND resolved_at IS NULL) OR (status = 'OPEN' AND resolved_at IS NOT NULL)
-    OR NOT coalesce(resolution_status_consistent, false))""")
+GATE_DURATIONS_SQL = _EXTRACT_SILVER + _GATE_ROW.format(
+    g="gate_durations", v="(SELECT count(*) FROM s WHERE " + DURATION_VIOLATION_SQL + ")")
+GATE_DERIVED_FIELDS_SQL = _EXTRACT_SILVER + _GATE_ROW.format(
+    g="gate_derived_fields", v="(SELECT count(*) FROM s WHERE " + DERIVED_VIOLATION_SQL + ")")
+GATE_LIFECYCLE_SQL = _EXTRACT_SILVER + _GATE_ROW.format(
+    g="gate_lifecycle", v="(SELECT count(*) FROM s WHERE " + LIFECYCLE_VIOLATION_SQL + ")")
 SILVER_GATE_REPORT_SQL = "\nUNION ALL\n".join(
     q if i == 0 else q.replace(_EXTRACT_SILVER, "")
     for i, q in enumerate([GATE_ROW_COUNT_SQL, GATE_DURATIONS_SQL, GATE_DERIVED_FIELDS_SQL,
@@ -99,23 +117,15 @@ GATE_SUMMARY_COLUMNS_SQL = _GATE_ROW.format(g="gate_summary_columns", v="0")
 GATE_RESOLUTION_COLUMNS_SQL = _GATE_ROW.format(g="gate_resolution_columns", v="0")
 GATE_SUMMARY_TOTAL_SQL = _EXTRACT_GOLD + _GATE_ROW.format(
     g="gate_summary_total", v="abs(coalesce((SELECT sum(incident_count) FROM a), 0) - (SELECT count(*) FROM s))")
-GATE_SUMMARY_COUNTS_SQL = _EXTRACT_GOLD + _GATE_ROW.format(g="gate_summary_counts", v="""(SELECT count(*) FROM a
-    WHERE incident_count IS NULL OR incident_count <= 0 OR resolved_count IS NULL OR resolved_count < 0
-    OR open_count IS NULL OR open_count < 0 OR resolved_count + open_count <> incident_count)""")
+GATE_SUMMARY_COUNTS_SQL = _EXTRACT_GOLD + _GATE_ROW.format(
+    g="gate_summary_counts", v="(SELECT count(*) FROM a WHERE " + SUMMARY_COUNT_VIOLATION_SQL + ")")
 GATE_SUMMARY_GRAIN_SQL = _EXTRACT_GOLD + _GATE_ROW.format(g="gate_summary_grain", v="""(SELECT count(*) FROM (
     SELECT 1 FROM a GROUP BY created_date, service, region, severity HAVING count(*) > 1))""")
 GATE_RESOLUTION_TOTAL_SQL = _EXTRACT_GOLD + _GATE_ROW.format(
     g="gate_resolution_total", v="""abs(coalesce((SELECT sum(resolved_incident_count) FROM r), 0)
     - (SELECT count(*) FROM s WHERE status = 'RESOLVED' AND resolved_at IS NOT NULL))""")
-GATE_RESOLUTION_METRICS_SQL = _EXTRACT_GOLD + _GATE_ROW.format(g="gate_resolution_metrics", v="""(SELECT count(*) FROM r
-    WHERE resolved_incident_count IS NULL OR resolved_incident_count <= 0
-    OR duration_observation_count IS NULL OR duration_observation_count < 0
-    OR duration_observation_count > resolved_incident_count
-    OR avg_resolution_minutes < 0 OR median_resolution_minutes < 0 OR max_resolution_minutes < 0
-    OR (duration_observation_count = 0 AND (avg_resolution_minutes IS NOT NULL
-        OR median_resolution_minutes IS NOT NULL OR max_resolution_minutes IS NOT NULL))
-    OR (duration_observation_count > 0 AND (avg_resolution_minutes IS NULL
-        OR median_resolution_minutes IS NULL OR max_resolution_minutes IS NULL)))""")
+GATE_RESOLUTION_METRICS_SQL = _EXTRACT_GOLD + _GATE_ROW.format(
+    g="gate_resolution_metrics", v="(SELECT count(*) FROM r WHERE " + RESOLUTION_METRIC_VIOLATION_SQL + ")")
 GATE_RESOLUTION_GRAIN_SQL = _EXTRACT_GOLD + _GATE_ROW.format(g="gate_resolution_grain", v="""(SELECT count(*) FROM (
     SELECT 1 FROM r GROUP BY resolution_date, service, severity HAVING count(*) > 1))""")
 GOLD_GATE_REPORT_SQL = "\nUNION ALL\n".join(
@@ -126,6 +136,18 @@ GOLD_GATE_REPORT_SQL = "\nUNION ALL\n".join(
                            GATE_RESOLUTION_COLUMNS_SQL]))
 
 
+# What the publishing jobs return: the layer's rows if every gate passes on them, else nothing.
+# (Row count, totals and grain hold by construction when the layer is derived from its input.)
+GATED_SILVER_SQL = (_BRONZE_SILVER + "SELECT * FROM s WHERE (SELECT count(*) FROM s WHERE "
+                    + DURATION_VIOLATION_SQL + " OR " + DERIVED_VIOLATION_SQL + " OR "
+                    + LIFECYCLE_VIOLATION_SQL + ") = 0")
+GATED_SUMMARY_SQL = (_BRONZE_SILVER.rstrip("\n") + ", a AS (" + SUMMARY_OF_S_SQL + ")\n"
+                     + "SELECT * FROM a WHERE (SELECT count(*) FROM a WHERE "
+                     + SUMMARY_COUNT_VIOLATION_SQL + ") = 0")
+GATED_RESOLUTION_SQL = (_BRONZE_SILVER.rstrip("\n") + ", r AS (" + RESOLUTION_OF_S_SQL + ")\n"
+                        + "SELECT * FROM r WHERE (SELECT count(*) FROM r WHERE "
+                        + RESOLUTION_METRIC_VIOLATION_SQL + ") = 0")
+
 # Projections over every extract row -------------------------------------------
 
 def _extract(spark, folder):

@@ -57,6 +57,9 @@ class VersionedDataset:
         self.root = root.rstrip("/")
         self.versions_path = f"{self.root}/versions"
         self.commits_path = f"{self.root}/_commits"
+        # The commit this writer appended last; with a single writer it stays
+        # the current one, which saves re-reading the commit table.
+        self._last_commit: dict | None = None
 
     # Commits -------------------------------------------------------------
 
@@ -66,7 +69,9 @@ class VersionedDataset:
         return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
 
     def current(self):
-        """The latest commit row, or None."""
+        """The latest commit (a Row or dict with ``seq, version_id, ...``), or None."""
+        if self._last_commit is not None:
+            return self._last_commit
         return self.commits().agg(F.max_by(F.struct("*"), "seq").alias("c")).first()["c"]
 
     def applied_batches(self) -> DataFrame:
@@ -123,14 +128,19 @@ class VersionedDataset:
         A failed commit leaves the candidate folder unpublished and the previous
         version current.
         """
-        last = self.commits().agg(F.max("seq")).first()[0]
+        if self._last_commit is not None:
+            last = self._last_commit["seq"]
+        else:
+            last = self.commits().agg(F.max("seq")).first()[0]
         seq = 0 if last is None else int(last) + 1
         row = (seq, candidate.version_id, batch_id, candidate.row_count,
                _dt.datetime.now(_dt.timezone.utc))
         try:
             self._append_commit(self.spark.createDataFrame([row], COMMIT_SCHEMA))
         except Exception as exc:
+            self._last_commit = None
             raise PublishError(f"commit of version {candidate.version_id} failed: {exc}") from exc
+        self._last_commit = dict(zip(COMMIT_SCHEMA.fieldNames(), row))
         return seq
 
     def _append_commit(self, commit_row: DataFrame) -> None:
@@ -151,6 +161,7 @@ class VersionedDataset:
         published with a higher sequence number and becomes current.
         """
         if ledger is not None:
+            self._last_commit = None
             past = ledger.select(F.col("seq").cast("bigint"), F.col("version_id").cast("string"),
                                  F.col("batch_id").cast("string"), F.lit(None).cast("bigint").alias("row_count"),
                                  F.col("committed_at").cast("timestamp"))

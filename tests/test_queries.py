@@ -29,9 +29,12 @@ def canon(rows):
     return sorted((tuple(norm(x) for x in r) for r in rows), key=lambda t: tuple((x is None, str(x)) for x in t))
 
 
-@pytest.fixture(scope="module", params=["sf0.001"])
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def folder(request, data_dir):
-    return os.path.join(data_dir, request.param)
+    path = os.path.join(data_dir, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
 
 
 @pytest.fixture(scope="module")
@@ -52,8 +55,9 @@ def test_query_matches_reference_sql(spark, folder, duck, module, name):
 
 def test_published_jobs_match_reference_sql(spark, data_dir, duck, folder):
     pairs = [(job_queries.job_bronze, quality_queries.SPLIT_VALID_SQL),
-             (job_queries.job_silver, layer_queries.SILVER_ENRICH_SQL),
-             (job_queries.job_gold_resolution, layer_queries.BRONZE_RESOLUTION_SQL),
+             (job_queries.job_silver, layer_queries.GATED_SILVER_SQL),
+             (job_queries.job_gold_summary, layer_queries.GATED_SUMMARY_SQL),
+             (job_queries.job_gold_resolution, layer_queries.GATED_RESOLUTION_SQL),
              (job_queries.snapshot_read, quality_queries.SPLIT_VALID_SQL),
              (job_queries.quarantine_overwrite, quality_queries.SPLIT_QUARANTINE_SQL)]
     for fn, sql in pairs:
