@@ -45,8 +45,13 @@ def _repeated_key_set(df: DataFrame, key: str, scope: tuple[str, ...]) -> DataFr
             .drop("__n"))
 
 
+def repeated_keys(df: DataFrame, key: str, scope: tuple[str, ...] = ()) -> DataFrame:
+    """The repeated-key set that ``mark_repeated_keys`` joins back (for reuse across plans)."""
+    return _repeated_key_set(df, key, tuple(scope))
+
+
 def mark_repeated_keys(df: DataFrame, key: str, broadcast_check: bool = True,
-                       scope: tuple[str, ...] = ()) -> DataFrame:
+                       scope: tuple[str, ...] = (), keys: DataFrame | None = None) -> DataFrame:
     """Append boolean ``__dup_key``: the row's non-NULL key occurs more than once.
 
     ``scope`` columns (for example a batch id) restrict the count to rows that
@@ -54,9 +59,10 @@ def mark_repeated_keys(df: DataFrame, key: str, broadcast_check: bool = True,
     a set within ``BROADCAST_KEYS_MAX_*`` is broadcast, a larger one is
     shuffle-joined (AQE splits a skewed key on the wide side).
     """
-    keys = _repeated_key_set(df, key, tuple(scope))
-    if broadcast_check:
-        keys = checked_broadcast(keys, F.length(_DUP_FLAG))
+    if keys is None:
+        keys = _repeated_key_set(df, key, tuple(scope))
+        if broadcast_check:
+            keys = checked_broadcast(keys, F.length(_DUP_FLAG))
     cond = df[key] == keys[_DUP_FLAG]
     for i, c in enumerate(scope):
         cond = cond & (df[c] == keys[f"__s{i}"])
@@ -108,7 +114,8 @@ def unique_rule_key(rules: list[QualityRule], key: str) -> str:
 
 
 def tag_violations(df: DataFrame, rules: list[QualityRule], key: str = "incident_id",
-                   broadcast_check: bool = True, scope: tuple[str, ...] = ()) -> DataFrame:
+                   broadcast_check: bool = True, scope: tuple[str, ...] = (),
+                   repeated: DataFrame | None = None) -> DataFrame:
     """Input columns plus ``quality_issues`` (``[]`` when clean, never NULL).
 
     Duplicates are counted over all input rows, invalid ones included (within

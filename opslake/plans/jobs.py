@@ -11,14 +11,16 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.rules import QualityRule
 from ..incidents import RESOLUTION_GRAIN, SUMMARY_GRAIN
 from ..operators import gates as G
 from ..operators import gold
 from ..operators.silver import silver_enrich
-from ..operators.tagging import quarantined_rows, tag_violations, valid_rows
+from ..incidents import KEY
+from ..operators.tagging import (checked_broadcast, quarantined_rows, repeated_keys, tag_violations,
+                                 valid_rows)
 from ..sources.audit import RunRecord
 from ..sources.contract import ContractField
 from ..sources.quarantine import overwrite_quarantine
@@ -63,18 +65,24 @@ def job_bronze(lake: Lake, extract: DataFrame, rules: list[QualityRule],
                fields: list[ContractField]) -> StageResult:
     """Full load: type, tag, publish the valid rows, replace the quarantine table.
 
-    The tagged rows are persisted so that Bronze and the quarantine see one
-    evaluation; counts come from observations on the two writes.
+    Bronze and the quarantine must see one evaluation.  Tagging is
+    deterministic over the immutable input once the repeated-key set is fixed,
+    so only that (small, size-checked) set is materialised and both writes scan
+    the input themselves - nothing the size of the extract is cached.  Counts
+    come from observations on the two writes.
     """
     with RunRecord(lake.spark, lake.audit_path, "bronze") as run:
-        tagged = tag_violations(conform(extract, fields), rules).persist()
+        typed = conform(extract, fields)
+        stored = repeated_keys(typed, KEY).persist()
+        keys = checked_broadcast(stored, F.length(F.col("__dup_key")))
         try:
+            tagged = tag_violations(typed, rules, KEY, repeated=keys)
             cand = lake.bronze.write_candidate(valid_rows(tagged))
             lake.bronze.audit(cand)
             lake.bronze.commit(cand)
             invalid = overwrite_quarantine(quarantined_rows(tagged), lake.quarantine_path)
         finally:
-            tagged.unpersist()
+            stored.unpersist()
         run.counts(cand.row_count + invalid, cand.row_count)
         run.published(cand.path)
         _log.info("bronze load: total=%d valid=%d invalid=%d", cand.row_count + invalid,
