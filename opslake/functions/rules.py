@@ -86,3 +86,21 @@ def rules_from_rows(rows) -> list[QualityRule]:
 def rules_from_table(rules_df: DataFrame) -> list[QualityRule]:
     """Load a rule set table (a small configuration table) onto the driver."""
     return rules_from_rows(rules_df.orderBy("position").collect())
+
+
+def contract_rules(fields) -> list[QualityRule]:
+    """Opt-in rules from a contract's declarations, which the shipped rules leave unchecked.
+
+    ``<field>_declared_not_null`` for every field declared not nullable and
+    ``<field>_declared_allowed`` for every field with an allowed list; they can be
+    appended to a rule set for tagging.
+    """
+    out = []
+    for i, f in enumerate(fields):
+        if not f.nullable:
+            out.append(QualityRule(f"{f.name}_declared_not_null", NOT_NULL, f.name, label="declared",
+                                   position=1000 + 2 * i))
+        if f.allowed is not None:
+            out.append(QualityRule(f"{f.name}_declared_allowed", ALLOWED_VALUES, f.name,
+                                   allowed=tuple(f.allowed), label="declared", position=1001 + 2 * i))
+    return out

@@ -52,3 +52,13 @@ def resolution_performance(silver: DataFrame, exact_median: bool = True,
 def top_rows(df: DataFrame, grain, n: int = 10) -> DataFrame:
     """First ``n`` rows ascending by the grain, NULLs first (a top-k, not a full sort)."""
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in grain]).limit(n)
+
+
+def open_backlog(bronze: DataFrame) -> DataFrame:
+    """Incidents still OPEN per service and severity: count, oldest creation, affected users."""
+    open_rows = bronze.where(F.col("status") == STATUS_OPEN)
+    return open_rows.groupBy(F.trim("service").alias("service"), "severity").agg(
+        F.count(F.lit(1)).alias("open_incidents"),
+        F.min("created_at").alias("oldest_open_created_at"),
+        F.sum(F.col("affected_users").cast("bigint")).alias("open_affected_users"),
+    )

@@ -11,7 +11,7 @@ from ..operators import gold, silver
 from .inputs import Inputs
 from .quality_queries import TAGGED_EXTRACT_SQL
 
-# Reference SQL (DuckDB).  SILVER_COLUMNS_SQL derives Silver from a relation ``src``.
+# Equivalent SQL (DuckDB).  SILVER_COLUMNS_SQL derives Silver from a relation ``src``.
 SILVER_COLUMNS_SQL = """
 SELECT incident_id, created_at, resolved_at, trim(service, ' ') AS service, trim(region, ' ') AS region,
        severity, category, status, description, affected_users, error_rate, latency_ms, request_volume,
@@ -148,6 +148,18 @@ GATED_RESOLUTION_SQL = (_BRONZE_SILVER.rstrip("\n") + ", r AS (" + RESOLUTION_OF
                         + "SELECT * FROM r WHERE (SELECT count(*) FROM r WHERE "
                         + RESOLUTION_METRIC_VIOLATION_SQL + ") = 0")
 
+OPEN_BACKLOG_SQL = """
+SELECT trim(service, ' ') AS service, severity, count(*) AS open_incidents,
+       min(created_at) AS oldest_open_created_at, sum(affected_users)::BIGINT AS open_affected_users
+FROM bronze_current WHERE status = 'OPEN' GROUP BY ALL
+"""
+
+
+def open_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Open incidents of the current Bronze per service and severity, with the oldest one."""
+    return gold.open_backlog(Inputs(spark, folder).bronze())
+
+
 # Projections over every extract row -------------------------------------------
 
 def _extract(spark, folder):

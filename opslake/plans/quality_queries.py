@@ -13,7 +13,7 @@ from ..functions import rules as R
 from ..operators import tagging
 from .inputs import Inputs
 
-# Reference SQL (DuckDB, tables as views) for the queries it can state exactly.
+# Equivalent SQL (DuckDB, tables as views) for the queries it can state exactly.
 DUPLICATE_KEYS_SQL = """
 SELECT incident_id, count(*) AS count
 FROM incident_extract GROUP BY incident_id HAVING count(*) > 1
@@ -136,6 +136,28 @@ WHERE c.allowed IS NOT NULL GROUP BY c.field_name
 """
 
 
+QUARANTINE_DAILY_BY_RULE_SQL = TAGGED_EXTRACT_SQL + """
+SELECT DATE '1970-01-01' + CAST(epoch_us(created_at) // 86400000000 AS INTEGER) AS created_date,
+       u.rule_id, count(*) AS violations
+FROM t, unnest(t.quality_issues) AS u(rule_id)
+GROUP BY ALL
+"""
+
+
+def quarantine_daily_by_rule(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected rows of a full load per UTC creation date and broken rule.
+
+    Shows where data quality drifts at the source: a rule whose daily count
+    jumps points at the day and the defect.  Rows without a creation time form
+    their own NULL date.
+    """
+    from ..functions.lifecycle import utc_date
+    tagged = tagging.quarantined_rows(Inputs(spark, folder).tagged_extract())
+    return (tagged.select(utc_date("created_at").alias("created_date"),
+                          F.explode("quality_issues").alias("rule_id"))
+            .groupBy("created_date", "rule_id").agg(F.count(F.lit(1)).alias("violations")))
+
+
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Incident ids occurring in two or more extract rows, with their counts."""
     return tagging.duplicate_keys(Inputs(spark, folder).table("incident_extract").select("incident_id"),

@@ -1,4 +1,4 @@
-"""Named queries against their reference SQL, run by DuckDB over the same tables."""
+"""Named queries against their equivalent SQL, run by DuckDB over the same tables."""
 
 import datetime as dt
 import math
@@ -47,13 +47,13 @@ def duck(folder):
 
 
 @pytest.mark.parametrize("module,name", PAIRS, ids=[n for _, n in PAIRS])
-def test_query_matches_reference_sql(spark, folder, duck, module, name):
+def test_query_matches_equivalent_sql(spark, folder, duck, module, name):
     got = canon(getattr(module, name)(spark, folder).collect())
     expected = canon(duck.sql(getattr(module, name.upper() + "_SQL")).fetchall())
     assert got == expected
 
 
-def test_published_jobs_match_reference_sql(spark, data_dir, duck, folder):
+def test_published_jobs_match_equivalent_sql(spark, data_dir, duck, folder):
     pairs = [(job_queries.job_bronze, quality_queries.SPLIT_VALID_SQL),
              (job_queries.job_silver, layer_queries.GATED_SILVER_SQL),
              (job_queries.job_gold_summary, layer_queries.GATED_SUMMARY_SQL),

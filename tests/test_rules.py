@@ -130,3 +130,18 @@ def test_no_python_udf_in_tagging_plan(spark):
     df = incidents_df(spark, [incident("A")])
     plan = tagging.tag_violations(df, list(SHIPPED_RULES))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_contract_rules_are_opt_in_checks(spark):
+    from opslake.functions.rules import contract_rules
+    from opslake.sources.contract import ContractField
+    fields = [ContractField("incident_id", "string", False), ContractField("resolved_at", "timestamp", True),
+              ContractField("environment", "string", False, ("prod", "staging", "dev"))]
+    rules = contract_rules(fields)
+    assert [r.rule_id for r in rules] == ["incident_id_declared_not_null", "environment_declared_not_null",
+                                          "environment_declared_allowed"]
+    df = spark.createDataFrame([("A", None, "prod"), (None, None, "Prod"), ("C", None, None)],
+                               "incident_id string, resolved_at timestamp, environment string")
+    out = {r["incident_id"]: list(r["quality_issues"]) for r in tagging.tag_violations(df, rules).collect()}
+    assert out == {"A": [], None: ["incident_id_declared_not_null", "environment_declared_allowed"],
+                   "C": ["environment_declared_not_null"]}
