@@ -137,63 +137,84 @@ def silver_gate_report(silver: DataFrame, bronze: DataFrame, gates=SILVER_GATES)
     return _rows(agg, entries)
 
 
-def _gold_report(table: DataFrame, silver: DataFrame, gates, names, required, grain,
-                 count_col: str, silver_filter: Column | None, row_violation) -> DataFrame:
-    columns_gate, total_gate, rows_gate, grain_gate = names
-    missing = len(missing_columns(table, required))
-    needs_data = [g for g in gates if g != columns_gate]
-    if missing and needs_data:
-        raise GateFailed([Row(gate=columns_gate, violations=missing, passed=False)])
-    schema_cols = [F.lit(0).alias(_SRC), F.lit(0).cast("bigint").alias("__cnt"),
-                   F.lit(False).alias("__bad"), F.lit(False).alias("__dup")]
-    parts = []
-    if total_gate in gates or rows_gate in gates:
-        parts.append(table.select(F.lit(1).alias(_SRC), F.col(count_col).cast("bigint").alias("__cnt"),
-                                  (row_violation() if rows_gate in gates else F.lit(False)).alias("__bad"),
-                                  F.lit(False).alias("__dup")))
-    if total_gate in gates:
-        s = silver if silver_filter is None else silver.where(silver_filter)
-        parts.append(s.select(F.lit(2).alias(_SRC), *schema_cols[1:]))
-    if grain_gate in gates:
-        parts.append(_grain_repeats(table, grain).select(F.lit(3).alias(_SRC), *schema_cols[1:3],
-                                                         F.lit(True).alias("__dup")))
-    if not parts:
-        agg = table.sparkSession.range(1).select(F.lit(0).alias("__none"))
-    else:
+def _eligible() -> Column:
+    return (F.col("status") == STATUS_RESOLVED) & F.col("resolved_at").isNotNull()
+
+
+def gold_gate_report(summary: DataFrame | None, resolution: DataFrame | None, silver: DataFrame,
+                     gates=GOLD_GATES) -> DataFrame:
+    """Incident-summary and resolution gates, reconciled against ``silver`` in one pass.
+
+    Each Gold table contributes its rows (count and row predicate) and its
+    repeated grain values; Silver contributes one narrow row per record with an
+    eligibility flag.  One global aggregate over the union answers every gate,
+    so Silver is scanned once however many gates are asked for.
+    """
+    tables = {"summary": (summary, SUMMARY_GATES, SUMMARY_COLUMNS, SUMMARY_GRAIN, "incident_count",
+                          summary_count_violation, 1, 3),
+              "resolution": (resolution, RESOLUTION_GATES, RESOLUTION_COLUMNS, RESOLUTION_GRAIN,
+                             "resolved_incident_count", resolution_metric_violation, 4, 5)}
+    blank = dict(__cnt=F.lit(0).cast("bigint"), __bad=F.lit(False), __dup=F.lit(False), __elig=F.lit(False))
+
+    def part(df, src, **cols):
+        vals = {**blank, **cols}
+        return df.select(F.lit(src).alias(_SRC), *[vals[k].alias(k) for k in blank])
+
+    parts, missing = [], {}
+    for name, (df, names, required, grain, count_col, row_violation, src_rows, src_dup) in tables.items():
+        wanted = [g for g in gates if g in names]
+        if not wanted:
+            continue
+        columns_gate, total_gate, rows_gate, grain_gate = names
+        missing[name] = len(missing_columns(df, required))
+        if missing[name] and any(g != columns_gate for g in wanted):
+            raise GateFailed([Row(gate=columns_gate, violations=missing[name], passed=False)])
+        if total_gate in wanted or rows_gate in wanted:
+            parts.append(part(df, src_rows, __cnt=F.col(count_col).cast("bigint"),
+                              __bad=row_violation() if rows_gate in wanted else F.lit(False)))
+        if grain_gate in wanted:
+            parts.append(part(_grain_repeats(df, grain), src_dup, __dup=F.lit(True)))
+    if any(g in gates for g in ("gate_summary_total", "gate_resolution_total")):
+        elig = _true(_eligible()) if "gate_resolution_total" in gates else F.lit(False)
+        parts.append(part(silver, 2, __elig=elig))
+    src = F.col(_SRC)
+    if parts:
         union = parts[0]
         for p in parts[1:]:
             union = union.unionByName(p)
         agg = union.agg(
-            F.coalesce(F.sum(F.when(F.col(_SRC) == 1, F.col("__cnt"))), F.lit(0)).alias("__total"),
-            F.count_if(F.col(_SRC) == 2).alias("__silver_rows"),
-            F.count_if(F.col("__bad")).alias("__bad_rows"),
-            F.count_if(F.col("__dup")).alias("__dup_grains"),
+            F.coalesce(F.sum(F.when(src == 1, F.col("__cnt"))), F.lit(0)).alias("__summary_total"),
+            F.coalesce(F.sum(F.when(src == 4, F.col("__cnt"))), F.lit(0)).alias("__resolution_total"),
+            F.count_if(src == 2).alias("__silver_rows"),
+            F.count_if((src == 2) & F.col("__elig")).alias("__eligible_rows"),
+            F.count_if((src == 1) & F.col("__bad")).alias("__summary_bad"),
+            F.count_if((src == 4) & F.col("__bad")).alias("__resolution_bad"),
+            F.count_if(src == 3).alias("__summary_dup"),
+            F.count_if(src == 5).alias("__resolution_dup"),
         )
-    entries = []
-    for g in gates:
-        if g == columns_gate:
-            entries.append((g, F.lit(missing)))
-        elif g == total_gate:
-            entries.append((g, F.abs(F.col("__total") - F.col("__silver_rows"))))
-        elif g == rows_gate:
-            entries.append((g, F.col("__bad_rows")))
-        elif g == grain_gate:
-            entries.append((g, F.col("__dup_grains")))
-    return _rows(agg, entries)
+    else:
+        agg = silver.sparkSession.range(1)
+    measure = {
+        "gate_summary_columns": lambda: F.lit(missing.get("summary", 0)),
+        "gate_summary_total": lambda: F.abs(F.col("__summary_total") - F.col("__silver_rows")),
+        "gate_summary_counts": lambda: F.col("__summary_bad"),
+        "gate_summary_grain": lambda: F.col("__summary_dup"),
+        "gate_resolution_columns": lambda: F.lit(missing.get("resolution", 0)),
+        "gate_resolution_total": lambda: F.abs(F.col("__resolution_total") - F.col("__eligible_rows")),
+        "gate_resolution_metrics": lambda: F.col("__resolution_bad"),
+        "gate_resolution_grain": lambda: F.col("__resolution_dup"),
+    }
+    return _rows(agg, [(g, measure[g]()) for g in gates])
 
 
 def summary_gate_report(summary: DataFrame, silver: DataFrame, gates=SUMMARY_GATES) -> DataFrame:
     """The four incident-summary gates, reconciled against ``silver``."""
-    return _gold_report(summary, silver, gates, SUMMARY_GATES, SUMMARY_COLUMNS, SUMMARY_GRAIN,
-                        "incident_count", None, summary_count_violation)
+    return gold_gate_report(summary, None, silver, gates)
 
 
 def resolution_gate_report(resolution: DataFrame, silver: DataFrame, gates=RESOLUTION_GATES) -> DataFrame:
     """The four resolution gates, reconciled against the eligible rows of ``silver``."""
-    eligible = (F.col("status") == STATUS_RESOLVED) & F.col("resolved_at").isNotNull()
-    return _gold_report(resolution, silver, gates, RESOLUTION_GATES, RESOLUTION_COLUMNS,
-                        RESOLUTION_GRAIN, "resolved_incident_count", eligible,
-                        resolution_metric_violation)
+    return gold_gate_report(None, resolution, silver, gates)
 
 
 def enforce(report: DataFrame) -> list[Row]:

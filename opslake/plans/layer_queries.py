@@ -326,5 +326,4 @@ def gate_resolution_grain(spark: SparkSession, folder: str) -> DataFrame:
 def gold_gate_report(spark: SparkSession, folder: str) -> DataFrame:
     """All eight Gold gates, each table checked in one pass."""
     s = Inputs(spark, folder).unvalidated_silver()
-    return (G.summary_gate_report(gold.incident_summary(s), s)
-            .unionByName(G.resolution_gate_report(gold.resolution_performance(s), s)))
+    return G.gold_gate_report(gold.incident_summary(s), gold.resolution_performance(s), s)
