@@ -45,6 +45,18 @@ def replay_plan(landing: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def next_pending_file(landing: DataFrame, ledger: DataFrame) -> dict | None:
+    """Earliest landed file (ties: name) whose batch id is not in the ledger, safe or not.
+
+    One global ``min`` over the per-file table; returns its
+    ``landed_at, file_name, batch_id`` or None when nothing is pending.
+    """
+    plan = replay_plan(landing, ledger)
+    row = (plan.where(F.col("action") != SKIPPED)
+           .agg(F.min(F.struct("landed_at", "file_name", "batch_id")).alias("f")).first()["f"])
+    return None if row is None else row.asDict()
+
+
 def ordered_safe_files(landing: DataFrame) -> DataFrame:
     """Safe landed files numbered 1, 2, ... by ``(landed_at, file_name)``, ledger ignored."""
     files = landing.select("file_name", "landed_at", batch_id_of("file_name").alias("batch_id"))

@@ -91,10 +91,7 @@ def quarantine_by_rule_and_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 def pending_file(inp: Inputs) -> dict | None:
     """The earliest landed file (ties: name) whose batch id is not in the ledger."""
-    plan = batches.replay_plan(inp.table("landing_files"), inp.table("applied_batches"))
-    row = (plan.where(F.col("action") != batches.SKIPPED)
-           .agg(F.min(F.struct("landed_at", "file_name", "batch_id")).alias("f")).first()["f"])
-    return None if row is None else row.asDict()
+    return batches.next_pending_file(inp.table("landing_files"), inp.table("applied_batches"))
 
 
 def incoming_batch(inp: Inputs, file: dict) -> tuple[DataFrame, DataFrame]:
