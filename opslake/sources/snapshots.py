@@ -15,6 +15,7 @@ recording cannot happen.  A single writer per dataset is assumed.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 import uuid
 from dataclasses import dataclass
 
@@ -32,6 +33,10 @@ COMMIT_SCHEMA = T.StructType([
 ])
 
 
+# Version ids are plain folder names: letters, digits, '_', '-' and '.', not starting with '.'.
+_VERSION_ID = re.compile(r"[A-Za-z0-9_-][A-Za-z0-9_.-]*")
+
+
 class PublishError(RuntimeError):
     """Writing, auditing or committing a version failed; the previous version stays current."""
 
@@ -87,7 +92,7 @@ class VersionedDataset:
         second pass.  A failed write removes the partial candidate.
         """
         version_id = version_id or new_version_id()
-        path = f"{self.versions_path}/{version_id}"
+        path = self.version_path(version_id)
         if storage.exists(self.spark, path):
             raise PublishError(f"version folder already exists: {path}")
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
@@ -171,6 +176,9 @@ class VersionedDataset:
     # Reading ----------------------------------------------------------------
 
     def version_path(self, version_id: str) -> str:
+        """Folder of a version; ids that could leave the dataset folder are refused."""
+        if not isinstance(version_id, str) or not _VERSION_ID.fullmatch(version_id):
+            raise NothingPublished(f"version id outside the dataset: {version_id!r}")
         return f"{self.versions_path}/{version_id}"
 
     def read_current(self) -> DataFrame:

@@ -138,3 +138,11 @@ def test_audit_write_failure_never_hides_job_error(spark, workdir):
     with pytest.raises(KeyError):
         with Broken(spark, os.path.join(workdir, "runs"), "job"):
             raise KeyError("job error")
+
+
+def test_version_outside_the_dataset_is_refused(spark, workdir):
+    ds = VersionedDataset(spark, os.path.join(workdir, "bronze"))
+    with pytest.raises(NothingPublished):
+        ds.version_path("../other")
+    with pytest.raises(NothingPublished):
+        ds.write_candidate(snap(spark, [(1, "a")]), version_id="a/b")
