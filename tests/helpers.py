@@ -16,7 +16,7 @@ def ts(s: str) -> dt.datetime:
 
 
 def incident(incident_id="INC-1", **over):
-    """A clean 22-column incident row; keyword arguments override columns."""
+    """A made-up, clean 22-column incident row for the tests; keyword arguments override columns."""
     row = {
         "incident_id": incident_id, "created_at": ts("2025-09-01 10:00:00"),
         "resolved_at": ts("2025-09-01 11:30:00"), "service": "checkout", "region": "eu-west-1",
