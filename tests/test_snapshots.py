@@ -4,7 +4,7 @@ import pytest
 
 from opslake.sources import storage
 from opslake.sources.audit import RunRecord, read_runs
-from opslake.sources.quarantine import (overwrite_quarantine, read_batch_quarantine, write_batch_quarantine)
+from opslake.sources.quarantine import overwrite_quarantine, read_batch_quarantine, store_batch_quarantine
 from opslake.sources.snapshots import NothingPublished, PublishError, VersionedDataset
 
 
@@ -105,14 +105,15 @@ def test_quarantine_overwrite_even_when_empty(spark, workdir):
 def test_batch_quarantine_written_once(spark, workdir):
     root = os.path.join(workdir, "qb")
     df = snap(spark, [(1, "a")])
-    assert write_batch_quarantine(spark, df, root, "b1", 0) is None
-    first = write_batch_quarantine(spark, df, root, "b1", 1)
-    again = write_batch_quarantine(spark, snap(spark, [(2, "b"), (3, "c")]), root, "b1", 2)
-    assert first == again
+    assert store_batch_quarantine(spark, df.limit(0), root, "b0") == 0
+    assert not os.path.exists(os.path.join(root, "batch_id=b0"))
+    assert store_batch_quarantine(spark, df, root, "b1") == 1
+    # a retry finds the complete folder and writes no second copy
+    store_batch_quarantine(spark, snap(spark, [(2, "b"), (3, "c")]), root, "b1")
     out = read_batch_quarantine(spark, root, df.schema)
     assert rows(out) == [("b1", 1, "a")]
     with pytest.raises(ValueError):
-        write_batch_quarantine(spark, df, root, "../outside", 1)
+        store_batch_quarantine(spark, df, root, "../outside")
 
 
 def test_run_record_success_and_failure(spark, workdir):
