@@ -77,6 +77,8 @@ class VersionedDataset:
         """The latest commit (a Row or dict with ``seq, version_id, ...``), or None."""
         if self._last_commit is not None:
             return self._last_commit
+        if not storage.exists(self.spark, self.commits_path):
+            return None
         return self.commits().agg(F.max_by(F.struct("*"), "seq").alias("c")).first()["c"]
 
     def applied_batches(self) -> DataFrame:
@@ -135,6 +137,8 @@ class VersionedDataset:
         """
         if self._last_commit is not None:
             last = self._last_commit["seq"]
+        elif not storage.exists(self.spark, self.commits_path):
+            last = None
         else:
             last = self.commits().agg(F.max("seq")).first()[0]
         seq = 0 if last is None else int(last) + 1
