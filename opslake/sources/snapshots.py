@@ -129,11 +129,13 @@ class VersionedDataset:
         """Remove an uncommitted candidate written by this process."""
         storage.delete_own(self.spark, candidate.path)
 
-    def commit(self, candidate: Candidate, batch_id: str | None = None) -> int:
-        """Append the commit row that makes ``candidate`` current; returns its seq.
+    def commit(self, candidate: Candidate, batch_id: str | list[str] | None = None) -> int:
+        """Append the commit row(s) that make ``candidate`` current; returns the last seq.
 
-        A failed commit leaves the candidate folder unpublished and the previous
-        version current.
+        A list of batch ids records every batch of a group applied in one
+        version: one row each, in order, appended by a single write so that all
+        or none become visible.  A failed commit leaves the candidate folder
+        unpublished and the previous version current.
         """
         if self._last_commit is not None:
             last = self._last_commit["seq"]
@@ -141,16 +143,17 @@ class VersionedDataset:
             last = None
         else:
             last = self.commits().agg(F.max("seq")).first()[0]
-        seq = 0 if last is None else int(last) + 1
-        row = (seq, candidate.version_id, batch_id, candidate.row_count,
-               _dt.datetime.now(_dt.timezone.utc))
+        first = 0 if last is None else int(last) + 1
+        ids = batch_id if isinstance(batch_id, list) else [batch_id]
+        now = _dt.datetime.now(_dt.timezone.utc)
+        rows = [(first + i, candidate.version_id, b, candidate.row_count, now) for i, b in enumerate(ids)]
         try:
-            self._append_commit(self.spark.createDataFrame([row], COMMIT_SCHEMA))
+            self._append_commit(self.spark.createDataFrame(rows, COMMIT_SCHEMA))
         except Exception as exc:
             self._last_commit = None
             raise PublishError(f"commit of version {candidate.version_id} failed: {exc}") from exc
-        self._last_commit = dict(zip(COMMIT_SCHEMA.fieldNames(), row))
-        return seq
+        self._last_commit = dict(zip(COMMIT_SCHEMA.fieldNames(), rows[-1]))
+        return rows[-1][0]
 
     def _append_commit(self, commit_row: DataFrame) -> None:
         commit_row.coalesce(1).write.mode("append").parquet(self.commits_path)
