@@ -80,18 +80,19 @@ def parse_failures(lines: DataFrame, fields: list[ContractField]) -> DataFrame:
 
 
 def read_contract_csv(spark: SparkSession, paths, fields: list[ContractField],
-                      with_batch_id: bool = True) -> DataFrame:
+                      with_batch_id: bool = True, check_header: bool = False) -> DataFrame:
     """Read header CSV files typed by the contract, never inferring types.
 
     Every cell is read as text by Spark's CSV source and typed by the same
     strict rules as ``parse_batch_lines``; ``batch_id`` is the file name
-    without '.csv'.
+    without '.csv'.  Cells bind by position; ``check_header`` makes Spark fail
+    a file whose header names differ from the contract instead.
     """
-    raw_schema = T.StructType([T.StructField(_RAW_PREFIX + f.name, T.StringType(), True)
-                               for f in fields])
-    reader = (spark.read.schema(raw_schema).option("header", "true").option("quote", '"')
-              .option("escape", '"').option("mode", "PERMISSIVE").option("enforceSchema", "true"))
+    reader = (spark.read.schema(_raw_schema(fields)).option("header", "true").option("quote", '"')
+              .option("escape", '"').option("mode", "PERMISSIVE")
+              .option("enforceSchema", "false" if check_header else "true"))
     df = reader.csv(paths)
+    df = df.select(*[F.col(f.name).alias(_RAW_PREFIX + f.name) for f in fields], "_metadata")
     keep = []
     if with_batch_id:
         df = df.withColumn("batch_id", batch_id_of(F.col("_metadata.file_name")))

@@ -123,3 +123,17 @@ def test_files_on_storage_match_lines(spark, workdir):
     from_files = csv.read_contract_csv(spark, folder, FIELDS)
     from_lines = spark_parse(spark, LINES).drop("line_no")
     assert sorted(norm(r) for r in from_files.collect()) == sorted(norm(r) for r in from_lines.collect())
+
+
+def test_header_check_is_opt_in(spark, workdir):
+    import pytest
+    folder = os.path.join(workdir, "landing")
+    os.makedirs(folder)
+    # made-up file whose header swaps two contract names
+    names = [f.name for f in FIELDS]
+    names[1], names[2] = names[2], names[1]
+    with open(os.path.join(folder, "b9.csv"), "w", encoding="utf-8") as fh:
+        fh.write(",".join(names) + "\n" + LINES[1][2] + "\n")
+    assert csv.read_contract_csv(spark, folder, FIELDS).count() == 1
+    with pytest.raises(Exception):
+        csv.read_contract_csv(spark, folder, FIELDS, check_header=True).collect()
