@@ -14,11 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.rules import QualityRule
-from ..incidents import RESOLUTION_GRAIN, SUMMARY_GRAIN
+from ..incidents import KEY, RESOLUTION_GRAIN, SUMMARY_GRAIN
 from ..operators import gates as G
 from ..operators import gold
 from ..operators.silver import silver_enrich
-from ..incidents import KEY
 from ..operators.tagging import (checked_broadcast, quarantined_rows, repeated_keys, tag_violations,
                                  valid_rows)
 from ..sources.audit import RunRecord
@@ -159,17 +158,9 @@ def full_refresh(lake: Lake, extract: DataFrame, rules: list[QualityRule],
             results.append(step())
         except Exception as exc:
             _log.error("stage %s failed: %s", stage, exc)
-            runs = _last_run(lake, stage)
-            results.append(StageResult(stage, "FAILED",
-                                       runs["input_records"] if runs else None, None,
-                                       runs["quality_gate_passed"] if runs else None,
+            run = getattr(exc, "run_record", {})
+            results.append(StageResult(stage, "FAILED", run.get("input_records"), None,
+                                       run.get("quality_gate_passed"),
                                        error=f"{type(exc).__name__}: {exc}"))
             break
     return results
-
-
-def _last_run(lake: Lake, stage: str):
-    from pyspark.sql import functions as F
-    from ..sources.audit import read_runs
-    return (read_runs(lake.spark, lake.audit_path).where(F.col("pipeline_name") == stage)
-            .orderBy(F.col("started_at").desc()).limit(1).first())

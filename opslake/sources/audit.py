@@ -69,6 +69,10 @@ class RunRecord:
         else:
             self.values["status"] = "FAILED"
             self.values["error_message"] = f"{type(exc).__name__}: {exc}"
+            try:
+                exc.run_record = dict(self.values)  # lets callers report the failed run
+            except AttributeError:
+                pass
         try:
             self._append()
         except Exception:
