@@ -127,3 +127,13 @@ def test_replay_plan(spark):
     got = {r["batch_id"]: (r["action"], r["apply_order"]) for r in batches.replay_plan(landing_df, ledger).collect()}
     assert got == {"b1": ("apply", 1), "b2": ("apply", 2), "_x": ("rejected", None), "old": ("skipped", None),
                    "a b": ("rejected", None)}
+
+
+def test_rule_set_without_uniqueness_still_rejects_repeated_keys(spark, workdir):
+    from opslake.operators.merge import UpsertError
+    lake = Lake(spark, workdir)
+    land = landing(spark, [("b1.csv", [incident("INC-1"), incident("INC-1", severity="SEV3")])])
+    no_unique = [r for r in RULES if not r.is_unique]
+    with pytest.raises(UpsertError):
+        lake.bronze.publish(incidents_df(spark, [incident("INC-0")]))
+        incremental.process_next(lake, land, no_unique)
