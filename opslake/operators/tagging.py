@@ -147,6 +147,12 @@ def quarantined_rows(tagged: DataFrame) -> DataFrame:
     return tagged.where(F.size(ISSUES) > 0)
 
 
+def validate(df: DataFrame, rules: list[QualityRule], key: str = "incident_id") -> tuple[DataFrame, DataFrame]:
+    """``(valid rows, quarantined rows with tags)`` of one load, from one tagging plan."""
+    tagged = tag_violations(df, rules, key)
+    return valid_rows(tagged), quarantined_rows(tagged)
+
+
 def load_report(tagged: DataFrame) -> DataFrame:
     """One row: total, valid and invalid record counts of a tagged load."""
     return tagged.agg(

@@ -90,6 +90,12 @@ def test_split_partitions_input_and_report(spark):
     assert tuple(tagging.load_report(tagged).first()) == (4, 1, 3)
 
 
+def test_validate_returns_both_sides(spark):
+    rows = [incident("A"), incident("A"), incident("B")]
+    valid, bad = tagging.validate(incidents_df(spark, rows), list(SHIPPED_RULES))
+    assert [r["incident_id"] for r in valid.collect()] == ["B"] and bad.count() == 2
+
+
 def test_duplicate_keys_report(spark):
     df = incidents_df(spark, [incident("A"), incident("B"), incident("A"), incident(None),
                               incident(None), incident("C")]).select("incident_id")
