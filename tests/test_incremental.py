@@ -137,3 +137,17 @@ def test_rule_set_without_uniqueness_still_rejects_repeated_keys(spark, workdir)
     with pytest.raises(UpsertError):
         lake.bronze.publish(incidents_df(spark, [incident("INC-0")]))
         incremental.process_next(lake, land, no_unique)
+
+
+def test_invalid_update_leaves_the_old_row(spark, workdir):
+    lake = Lake(spark, workdir)
+    land = landing(spark, [("b1.csv", [incident("INC-1", affected_users=5)]),
+                           ("b2.csv", [incident("INC-1", severity="SEV99", affected_users=99)]),
+                           ("b3.csv", [])])
+    results = incremental.process_pending(lake, land, RULES)
+    assert [(r.valid_records, r.quarantined_records, r.published_records) for r in results] == \
+        [(1, 0, 1), (0, 1, 1), (0, 0, 1)]
+    (row,) = lake.bronze.read_current().collect()
+    assert (row["severity"], row["affected_users"]) == ("SEV2", 5)
+    # every applied batch, even one without valid rows, is recorded with a version of its own
+    assert [r["batch_id"] for r in lake.bronze.commits().orderBy("seq").collect()] == ["b1", "b2", "b3"]

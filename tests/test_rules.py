@@ -151,3 +151,11 @@ def test_contract_rules_are_opt_in_checks(spark):
     out = {r["incident_id"]: list(r["quality_issues"]) for r in tagging.tag_violations(df, rules).collect()}
     assert out == {"A": [], None: ["incident_id_declared_not_null", "environment_declared_allowed"],
                    "C": ["environment_declared_not_null"]}
+
+
+def test_uniqueness_rule_must_check_the_key(spark):
+    import pytest
+    df = incidents_df(spark, [incident("A")])
+    other = [QualityRule("service_unique", "unique", "service", position=1)]
+    with pytest.raises(ValueError):
+        tagging.tag_violations(df, other, key="incident_id")
