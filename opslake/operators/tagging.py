@@ -7,10 +7,10 @@ blowing up the expression.
 
 Duplicate keys are found with a partial (map-side) aggregate on the key alone
 and joined back.  A hot key - one id holding a large share of all rows - costs
-one row after the partial aggregate, and on the join side AQE splits the
-skewed partition of the wide input.  When the set of repeated keys is small,
+one row after the partial aggregate.  When the set of repeated keys is small,
 which is checked by measuring it first, it is broadcast so the wide rows are
-not shuffled at all.
+not shuffled at all; otherwise hot keys are broadcast on their own and their
+rows salted across shuffle partitions (see ``mark_repeated_keys``).
 """
 
 from __future__ import annotations
@@ -24,6 +24,11 @@ _DUP_FLAG = "__dup_key"
 # Largest set of repeated keys that is broadcast instead of shuffled (rows, bytes).
 BROADCAST_KEYS_MAX_ROWS = 2_000_000
 BROADCAST_KEYS_MAX_BYTES = 64 * 1024 * 1024
+# In a shuffle join, a key with at least this many rows is salted over this many buckets.
+HOT_KEY_MIN_ROWS = 1_000_000
+SALT_BUCKETS = 64
+# Hot keys are at most (rows / HOT_KEY_MIN_ROWS); this bounds their broadcast.
+HOT_KEYS_MAX_ROWS = 2_000_000
 
 
 def duplicate_keys(df: DataFrame, *columns: str, sort: bool = True) -> DataFrame:
@@ -36,55 +41,102 @@ def duplicate_keys(df: DataFrame, *columns: str, sort: bool = True) -> DataFrame
 
 
 def _repeated_key_set(df: DataFrame, key: str, scope: tuple[str, ...]) -> DataFrame:
-    """Distinct non-NULL keys occurring more than once within their scope."""
+    """Distinct non-NULL keys occurring more than once within their scope, with ``__n`` rows."""
     cols = [F.col(c).alias(f"__s{i}") for i, c in enumerate(scope)] + [F.col(key).alias(_DUP_FLAG)]
     return (df.where(F.col(key).isNotNull())
             .groupBy(*cols)
             .agg(F.count(F.lit(1)).alias("__n"))
-            .where(F.col("__n") > 1)
-            .drop("__n"))
+            .where(F.col("__n") > 1))
 
 
 def repeated_keys(df: DataFrame, key: str, scope: tuple[str, ...] = ()) -> DataFrame:
-    """The repeated-key set that ``mark_repeated_keys`` joins back (for reuse across plans)."""
+    """The repeated-key set (with row counts) that ``mark_repeated_keys`` joins back.
+
+    Computed separately it can be materialised once and reused by several plans.
+    """
     return _repeated_key_set(df, key, tuple(scope))
 
 
+def _join_keys(df: DataFrame, keys: DataFrame, key: str, scope, extra=()) -> Column:
+    cond = df[key] == keys[_DUP_FLAG]
+    for i, c in enumerate(scope):
+        cond = cond & (df[c] == keys[f"__s{i}"])
+    for a, b in extra:
+        cond = cond & (a == b)
+    return cond
+
+
 def mark_repeated_keys(df: DataFrame, key: str, broadcast_check: bool = True,
                        scope: tuple[str, ...] = (), keys: DataFrame | None = None) -> DataFrame:
     """Append boolean ``__dup_key``: the row's non-NULL key occurs more than once.
 
     ``scope`` columns (for example a batch id) restrict the count to rows that
-    share them.  With ``broadcast_check`` the repeated keys are measured first;
-    a set within ``BROADCAST_KEYS_MAX_*`` is broadcast, a larger one is
-    shuffle-joined (AQE splits a skewed key on the wide side).
+    share them.  ``keys`` is a set from ``repeated_keys`` (default: computed
+    here).  With ``broadcast_check`` the set is measured first and, within
+    ``BROADCAST_KEYS_MAX_*``, broadcast: the wide rows are never shuffled.  A
+    larger set is shuffle-joined, and keys with at least ``HOT_KEY_MIN_ROWS``
+    rows - at most total/threshold of them, so a small set - are handled apart:
+    they are broadcast and their rows get a salt that spreads them over
+    ``SALT_BUCKETS`` shuffle partitions, so no task receives a whole hot key.
     """
+    scope = tuple(scope)
     if keys is None:
-        keys = _repeated_key_set(df, key, tuple(scope))
-        if broadcast_check:
-            keys = checked_broadcast(keys, F.length(_DUP_FLAG))
-    cond = df[key] == keys[_DUP_FLAG]
+        keys = _repeated_key_set(df, key, scope)
+    plain = keys.drop("__n")
+    if broadcast_check:
+        plain, broadcast = measured_broadcast(plain, F.length(_DUP_FLAG))
+    if not broadcast_check or broadcast:
+        joined = df.join(plain, _join_keys(df, plain, key, scope), "left")
+        return joined.select(*[df[c] for c in df.columns], plain[_DUP_FLAG].isNotNull().alias(_DUP_FLAG))
+    # Hot keys: broadcast on their own (at most total / HOT_KEY_MIN_ROWS of them).
+    hot = (keys.where(F.col("__n") >= HOT_KEY_MIN_ROWS)
+           .select(*[F.col(f"__s{i}").alias(f"__hs{i}") for i in range(len(scope))],
+                   F.col(_DUP_FLAG).alias("__hk")))
+    hot, _ = measured_broadcast(hot, F.length("__hk"), max_rows=HOT_KEYS_MAX_ROWS)
+    hot_cond = F.col(key) == F.col("__hk")
     for i, c in enumerate(scope):
-        cond = cond & (df[c] == keys[f"__s{i}"])
-    joined = df.join(keys, cond, "left")
-    return joined.select(*[df[c] for c in df.columns], keys[_DUP_FLAG].isNotNull().alias(_DUP_FLAG))
+        hot_cond = hot_cond & (F.col(c) == F.col(f"__hs{i}"))
+    salt = F.when(F.col("__hk").isNotNull(), F.pmod(F.monotonically_increasing_id(), F.lit(SALT_BUCKETS)))
+    salted = (df.join(hot, hot_cond, "left")
+              .select(*df.columns, F.col("__hk").isNotNull().alias("__hot"),
+                      F.coalesce(salt, F.lit(-1)).cast("int").alias("__salt")))
+    # Other repeated keys: a shuffle join on (key, salt); hot rows carry salts no key has.
+    # The join key is one struct (key, salt) on each side.  Compared field by field,
+    # Catalyst would see the cold salt is always -1, turn that equality into a filter
+    # and shuffle on the key alone - sending every row of a hot key to one task.
+    scope_fields = [f"s{i}" for i in range(len(scope))]
+    cold = (keys.where(F.col("__n") < HOT_KEY_MIN_ROWS)
+            .select(F.col(_DUP_FLAG).alias("__ck"),
+                    F.struct(*[F.col(f"__s{i}").alias(n) for i, n in enumerate(scope_fields)],
+                             F.col(_DUP_FLAG).alias("k"), F.lit(-1).alias("salt")).alias("__ckey")))
+    salted = salted.withColumn("__skey", F.struct(*[F.col(c).alias(n) for c, n in zip(scope, scope_fields)],
+                                                  F.col(key).alias("k"), F.col("__salt").alias("salt")))
+    cold_cond = F.col("__skey") == F.col("__ckey")
+    second = salted.join(cold, cold_cond, "left")
+    return second.select(*df.columns, (F.col("__hot") | F.col("__ck").isNotNull()).alias(_DUP_FLAG))
+
+
+def measured_broadcast(small: DataFrame, row_bytes: Column | None = None,
+                       max_rows: int | None = None, max_bytes: int | None = None) -> tuple[DataFrame, bool]:
+    """``(frame, broadcast?)``: ``small`` marked for broadcast only if it is within the bounds."""
+    max_rows = BROADCAST_KEYS_MAX_ROWS if max_rows is None else max_rows
+    max_bytes = BROADCAST_KEYS_MAX_BYTES if max_bytes is None else max_bytes
+    size = F.coalesce(F.sum(row_bytes), F.lit(0)) if row_bytes is not None else F.lit(0)
+    stats = small.agg(F.count(F.lit(1)).alias("n"), size.alias("b")).first()
+    if stats["n"] <= max_rows and stats["b"] <= max_bytes:
+        return F.broadcast(small), True
+    return small, False
 
 
 def checked_broadcast(small: DataFrame, row_bytes: Column | None = None,
-                      max_rows: int = BROADCAST_KEYS_MAX_ROWS,
-                      max_bytes: int = BROADCAST_KEYS_MAX_BYTES) -> DataFrame:
+                      max_rows: int | None = None, max_bytes: int | None = None) -> DataFrame:
     """Measure ``small`` and mark it for broadcast only within the bounds.
 
     The measurement is its own (narrow, partially aggregated) job; nothing is
     cached, so no memory is held between queries.  Beyond the bounds the frame
-    is returned as is and the join shuffles both sides, where AQE can still
-    split a skewed key.
+    is returned as is and the join shuffles both sides.
     """
-    size = F.coalesce(F.sum(row_bytes), F.lit(0)) if row_bytes is not None else F.lit(0)
-    stats = small.agg(F.count(F.lit(1)).alias("n"), size.alias("b")).first()
-    if stats["n"] <= max_rows and stats["b"] <= max_bytes:
-        return F.broadcast(small)
-    return small
+    return measured_broadcast(small, row_bytes, max_rows, max_bytes)[0]
 
 
 def issues_expression(rules: list[QualityRule], duplicate_flag: Column | None = None) -> Column:

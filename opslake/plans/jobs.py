@@ -11,15 +11,14 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.rules import QualityRule
 from ..incidents import KEY, RESOLUTION_GRAIN, SUMMARY_GRAIN
 from ..operators import gates as G
 from ..operators import gold
 from ..operators.silver import silver_enrich
-from ..operators.tagging import (checked_broadcast, quarantined_rows, repeated_keys, tag_violations,
-                                 valid_rows)
+from ..operators.tagging import quarantined_rows, repeated_keys, tag_violations, valid_rows
 from ..sources.audit import RunRecord
 from ..sources.contract import ContractField
 from ..sources.quarantine import overwrite_quarantine
@@ -73,9 +72,8 @@ def job_bronze(lake: Lake, extract: DataFrame, rules: list[QualityRule],
     with RunRecord(lake.spark, lake.audit_path, "bronze") as run:
         typed = conform(extract, fields)
         stored = repeated_keys(typed, KEY).persist()
-        keys = checked_broadcast(stored, F.length(F.col("__dup_key")))
         try:
-            tagged = tag_violations(typed, rules, KEY, repeated=keys)
+            tagged = tag_violations(typed, rules, KEY, repeated=stored)
             cand = lake.bronze.write_candidate(valid_rows(tagged))
             lake.bronze.audit(cand)
             lake.bronze.commit(cand)

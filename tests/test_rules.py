@@ -159,3 +159,30 @@ def test_uniqueness_rule_must_check_the_key(spark):
     other = [QualityRule("service_unique", "unique", "service", position=1)]
     with pytest.raises(ValueError):
         tagging.tag_violations(df, other, key="incident_id")
+
+
+def test_salted_shuffle_path_gives_the_same_tags(spark, monkeypatch):
+    rows = [incident("HOT") for _ in range(40)] + [incident("A"), incident("A"), incident("B"),
+                                                    incident(None), incident(None)]
+    df = incidents_df(spark, rows).repartition(4)
+    expected = sorted((r["incident_id"] or "", tuple(r["quality_issues"]))
+                      for r in tagging.tag_violations(df, list(SHIPPED_RULES)).collect())
+    monkeypatch.setattr(tagging, "BROADCAST_KEYS_MAX_ROWS", 0)
+    monkeypatch.setattr(tagging, "HOT_KEY_MIN_ROWS", 10)
+    out = tagging.tag_violations(df, list(SHIPPED_RULES))
+    got = sorted((r["incident_id"] or "", tuple(r["quality_issues"])) for r in out.collect())
+    assert got == expected
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+
+
+def test_salted_path_respects_scope(spark, monkeypatch):
+    rows = [incident("HOT") for _ in range(30)] + [incident("A"), incident("A")]
+    df = incidents_df(spark, rows).withColumn(
+        "batch_id", F.when(F.col("incident_id") == "A", F.monotonically_increasing_id().cast("string"))
+        .otherwise(F.lit("b1")))
+    monkeypatch.setattr(tagging, "BROADCAST_KEYS_MAX_ROWS", 0)
+    monkeypatch.setattr(tagging, "HOT_KEY_MIN_ROWS", 10)
+    out = tagging.tag_violations(df, list(SHIPPED_RULES), scope=("batch_id",)).collect()
+    tags = {(r["incident_id"], tuple(r["quality_issues"])) for r in out}
+    assert tags == {("HOT", ("incident_id_unique",)), ("A", ())}
