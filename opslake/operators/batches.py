@@ -12,7 +12,16 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from ..functions.batch_ids import batch_id_of, is_safe_batch_id
 from ..functions.rules import QualityRule
-from .tagging import ISSUES, tag_violations
+from .tagging import ISSUES, checked_broadcast, tag_violations
+
+
+def _per_file(df: DataFrame) -> DataFrame:
+    """A per-file table (one row per landed file), broadcast when its size allows.
+
+    Joined on the batch id it would otherwise be a shuffle on that id, and one
+    file holding a large share of all rows would land in one task.
+    """
+    return checked_broadcast(df, F.length("batch_id"))
 
 APPLY, SKIPPED, REJECTED = "apply", "skipped", "rejected"
 
@@ -78,7 +87,8 @@ def rebuild_from_batches(tagged: DataFrame, order: DataFrame, columns, key: str
     ``batch_id`` to ``apply_order``.  For each key: its row from the last batch
     in which it is valid.  Keys never valid are absent.
     """
-    valid = tagged.where(F.size(ISSUES) == 0).join(order.select("batch_id", "apply_order"), "batch_id")
+    valid = tagged.where(F.size(ISSUES) == 0).join(_per_file(order.select("batch_id", "apply_order")),
+                                                   "batch_id")
     latest = valid.groupBy(key).agg(F.max_by(F.struct(*[F.col(c) for c in columns]),
                                              F.col("apply_order")).alias("__row"))
     return latest.select("__row.*")
@@ -91,7 +101,7 @@ def batch_sizes(tagged: DataFrame, order: DataFrame, key: str = "incident_id") -
     so its size is a running sum of first appearances.
     """
     ordered = order.select("batch_id", "apply_order")
-    with_order = tagged.join(ordered, "batch_id")
+    with_order = tagged.join(_per_file(ordered), "batch_id")
     per_batch = with_order.groupBy("apply_order").agg(
         F.count(F.lit(1)).alias("__parsed"), F.count_if(F.size(ISSUES) == 0).alias("__valid"))
     first = (with_order.where(F.size(ISSUES) == 0).groupBy(key)

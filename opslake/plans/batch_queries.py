@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.batch_ids import check_batch_id
 from ..operators import batches, merge
-from ..operators.tagging import valid_rows
+from ..operators.tagging import checked_broadcast, valid_rows
 from ..sources import csv
 from ..sources.contract import contract_struct as _contract_struct
 from .inputs import Inputs
@@ -77,7 +77,8 @@ def csv_parse_failures(spark: SparkSession, folder: str) -> DataFrame:
 def _safe_landed_records(inp: Inputs) -> DataFrame:
     """Parsed records of every landed file with a safe batch id."""
     files = batches.batch_id_validation(inp.table("landing_files")).where("is_safe").select("file_name")
-    lines = inp.table("batch_lines").join(files, "file_name", "left_semi")
+    lines = inp.table("batch_lines").join(checked_broadcast(files, F.length("file_name")), "file_name",
+                                          "left_semi")
     return csv.parse_batch_lines(lines, inp.fields).drop("line_no")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from ..operators import batches
 from ..operators.silver import silver_enrich
-from ..operators.tagging import quarantined_rows, valid_rows
+from ..operators.tagging import checked_broadcast, quarantined_rows, valid_rows
 from ..session import new_work_dir
 from ..sources.audit import read_runs
 from ..sources.quarantine import overwrite_quarantine, read_batch_quarantine, write_batch_quarantines
@@ -178,7 +178,8 @@ def quarantine_by_batch(spark: SparkSession, folder: str) -> DataFrame:
     lake = _lake(spark, "quarantine-batches")
     plan = batches.replay_plan(inp.table("landing_files"), inp.table("applied_batches"))
     to_apply = plan.where(F.col("action") == batches.APPLY).select("file_name")
-    lines = inp.table("batch_lines").join(to_apply, "file_name", "left_semi")
+    lines = inp.table("batch_lines").join(checked_broadcast(to_apply, F.length("file_name")), "file_name",
+                                          "left_semi")
     tagged = batches.tag_batches(incremental.LandedLines(lines, to_apply, inp.fields).all_records(), inp.rules)
     rejected = quarantined_rows(tagged)
     write_batch_quarantines(spark, rejected, lake.batch_quarantine_root)
