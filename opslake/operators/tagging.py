@@ -78,6 +78,9 @@ def mark_repeated_keys(df: DataFrame, key: str, broadcast_check: bool = True,
     rows - at most total/threshold of them, so a small set - are handled apart:
     they are broadcast and their rows get a salt that spreads them over
     ``SALT_BUCKETS`` shuffle partitions, so no task receives a whole hot key.
+    The salt comes from the row's position in its input partition, which a
+    retried task over scanned input reproduces; exact copies of one row still
+    get different salts.
     """
     scope = tuple(scope)
     if keys is None:
