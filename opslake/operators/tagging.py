@@ -57,12 +57,10 @@ def repeated_keys(df: DataFrame, key: str, scope: tuple[str, ...] = ()) -> DataF
     return _repeated_key_set(df, key, tuple(scope))
 
 
-def _join_keys(df: DataFrame, keys: DataFrame, key: str, scope, extra=()) -> Column:
+def _join_keys(df: DataFrame, keys: DataFrame, key: str, scope) -> Column:
     cond = df[key] == keys[_DUP_FLAG]
     for i, c in enumerate(scope):
         cond = cond & (df[c] == keys[f"__s{i}"])
-    for a, b in extra:
-        cond = cond & (a == b)
     return cond
 
 
@@ -103,8 +101,8 @@ def mark_repeated_keys(df: DataFrame, key: str, broadcast_check: bool = True,
     salted = (df.join(hot, hot_cond, "left")
               .select(*df.columns, F.col("__hk").isNotNull().alias("__hot"),
                       F.coalesce(salt, F.lit(-1)).cast("int").alias("__salt")))
-    # Other repeated keys: a shuffle join on (key, salt); hot rows carry salts no key has.
-    # The join key is one struct (key, salt) on each side.  Compared field by field,
+    # Other repeated keys: a shuffle join on (scope, key, salt); hot rows carry salts no
+    # key has.  The join key is one struct on each side.  Compared field by field,
     # Catalyst would see the cold salt is always -1, turn that equality into a filter
     # and shuffle on the key alone - sending every row of a hot key to one task.
     scope_fields = [f"s{i}" for i in range(len(scope))]
