@@ -17,6 +17,7 @@ from ..operators.tagging import checked_broadcast, quarantined_rows, valid_rows
 from ..session import new_work_dir
 from ..sources.audit import read_runs
 from ..sources.quarantine import overwrite_quarantine, read_batch_quarantine, write_batch_quarantines
+from ..sources.snapshots import PublishError
 from . import incremental, jobs
 from .inputs import Inputs
 
@@ -79,7 +80,7 @@ def run_audit(spark: SparkSession, folder: str) -> DataFrame:
     _, lake = _bronze_lake(spark, folder, "run-audit")
     try:
         jobs.job_silver(lake)
-    except Exception:
+    except (jobs.G.GateFailed, PublishError):
         pass  # the failure is what the audit row records
     return read_runs(spark, lake.audit_path).where(F.col("pipeline_name") == "silver").select(
         "pipeline_name", "status", "input_records", "output_records", "quality_gate_passed", "error_message")
