@@ -2,17 +2,36 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslake.llm import exact_copies, language, quality, toxicity
+from opslake.llm import exact_copies, language, near_copies, packing, quality, token_store, toxicity
 from opslake.llm.samples import fold
+from opslake.llm.tokens import read_tokenizer
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def tokenizer_file(name: str) -> str:
+    """A tokenizer of the folder that the environment variable TOKENIZER_DIR names."""
+    return read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name))
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place and checksum in grammar-compressed token files."""
+    docs = _table(spark, folder, "documents")
+    return token_store.read_tokens(token_store.write_tokens(docs, tokenizer_file("byte_bpe_50k.json")))
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The pieces of all documents in training sequences of at most 4096 ids."""
+    return packing.list_pieces(packing.pack(_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json")))
+
+
 def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the copy that stays and the size of its group of equal texts."""
     return exact_copies.mark_copies(_table(spark, folder, "documents"))
@@ -40,3 +59,8 @@ def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit_toxicity(docs.where(~held_out), _table(spark, folder, "labels").where(~held_out))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the size of its shingle set and its group of near duplicates."""
+    return near_copies.near_copy_groups(_table(spark, folder, "documents"))
