@@ -211,4 +211,4 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     """The documents with the smallest of each group of near duplicates, all columns unchanged."""
     groups = near_copy_groups(docs)
     gone = stage(groups.where("doc_id != component_id").select("doc_id").distinct(), "near-copies")
-    return docs.join(gone, "doc_id", "left_anti")
+    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslake.llm import exact_copies, language, near_copies, packing, quality, token_store, toxicity
+from opslake.llm import decontamination, exact_copies, language, near_copies, packing, quality, token_store, toxicity
 from opslake.llm.samples import fold
 from opslake.llm.tokens import read_tokenizer
 
@@ -64,3 +64,8 @@ def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the size of its shingle set and its group of near duplicates."""
     return near_copies.near_copy_groups(_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that hold benchmark items, also re-parameterised ones, with the items."""
+    return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
