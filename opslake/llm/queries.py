@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslake.llm import decontamination, exact_copies, language, near_copies, packing, quality, token_store, toxicity
+from opslake.llm import decontamination, exact_copies, language, near_copies, packing, quality, repeated_passages, token_store, toxicity
 from opslake.llm.samples import fold
 from opslake.llm.tokens import read_tokenizer
 
@@ -69,3 +69,9 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that hold benchmark items, also re-parameterised ones, with the items."""
     return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document when strings of 200 bytes that occur elsewhere are removed."""
+    cut = repeated_passages.remove_repeated(_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
