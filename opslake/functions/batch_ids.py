@@ -6,10 +6,8 @@ import re
 
 from pyspark.sql import Column, functions as F
 
-# A batch id: an ASCII letter or digit, then letters, digits, '_' or '-'.
-SAFE_BATCH_ID_PATTERN = r"^[A-Za-z0-9][A-Za-z0-9_-]*$"
-# The same pattern for Java regular expressions, where '$' would also accept a
-# trailing line break.
+# A batch id: an ASCII letter or digit, then letters, digits, '_' or '-'; for Java
+# regular expressions, where '$' would also accept a trailing line break.
 _SAFE_JAVA = r"\A[A-Za-z0-9][A-Za-z0-9_-]*\z"
 # Landed batch files carry this suffix; the batch id is the name without it.
 BATCH_FILE_SUFFIX = ".csv"

@@ -55,13 +55,15 @@ def replay_plan(landing: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def next_pending_file(landing: DataFrame, ledger: DataFrame) -> dict | None:
-    """Earliest landed file (ties: name) whose batch id is not in the ledger, safe or not.
+    """Earliest landed file (ties: name) with a safe batch id that is not in the ledger.
+
+    Files with an unsafe id are passed over and never block later ones.
 
     One global ``min`` over the per-file table; returns its
     ``landed_at, file_name, batch_id`` or None when nothing is pending.
     """
     plan = replay_plan(landing, ledger)
-    row = (plan.where(F.col("action") != SKIPPED)
+    row = (plan.where(F.col("action") == APPLY)
            .agg(F.min(F.struct("landed_at", "file_name", "batch_id")).alias("f")).first()["f"])
     return None if row is None else row.asDict()
 

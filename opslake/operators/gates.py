@@ -217,6 +217,16 @@ def resolution_gate_report(resolution: DataFrame, silver: DataFrame, gates=RESOL
     return gold_gate_report(None, resolution, silver, gates)
 
 
+def sla_gate_report(breaches: DataFrame, silver: DataFrame) -> DataFrame:
+    """Resolved counts add up to the eligible Silver rows, and the grain is unique."""
+    counted = breaches.select(F.col("resolved_incident_count").alias("n"), F.lit(0).alias("dup"))
+    eligible = silver.where(_eligible()).select(F.lit(-1).cast("bigint").alias("n"), F.lit(0).alias("dup"))
+    repeats = _grain_repeats(breaches, RESOLUTION_GRAIN).select(F.lit(0).cast("bigint").alias("n"), F.lit(1).alias("dup"))
+    sums = counted.unionByName(eligible).unionByName(repeats).agg(
+        F.coalesce(F.abs(F.sum("n")), F.lit(0)).alias("n"), F.coalesce(F.sum("dup"), F.lit(0)).alias("dup"))
+    return _rows(sums, [("gate_sla_total", F.col("n")), ("gate_sla_grain", F.col("dup"))])
+
+
 def enforce(report: DataFrame) -> list[Row]:
     """Collect a gate report (a few rows) and raise ``GateFailed`` if any gate failed."""
     rows = report.collect()

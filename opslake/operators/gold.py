@@ -30,6 +30,27 @@ def incident_summary(silver: DataFrame) -> DataFrame:
     )
 
 
+def sla_breaches(silver: DataFrame, targets: DataFrame) -> DataFrame:
+    """Resolved incidents that took longer than their target, per resolution date, service and severity.
+
+    ``targets`` has ``severity, service, target_minutes``; a severity's target for
+    the service itself goes before the one for any service (``*``).  Without a
+    target, ``breach_count`` is NULL.
+    """
+    own = targets.where(F.col("service") != "*").withColumnRenamed("target_minutes", "own_minutes")
+    common = targets.where(F.col("service") == "*").select("severity", F.col("target_minutes").alias("common_minutes"))
+    rows = (filter_resolved(silver).withColumn("resolution_date", utc_date("resolved_at"))
+            .select(*RESOLUTION_GRAIN, DURATION)
+            .join(own, ["service", "severity"], "left").join(common, "severity", "left")
+            .withColumn("target", F.coalesce("own_minutes", "common_minutes")))
+    late = F.count_if(F.col(DURATION) > F.col("target"))
+    return rows.groupBy(*RESOLUTION_GRAIN).agg(
+        F.max("target").alias("target_minutes"),
+        F.count(F.lit(1)).alias("resolved_incident_count"),
+        F.when(F.max("target").isNotNull(), late).alias("breach_count"),
+    )
+
+
 def resolution_performance(silver: DataFrame, exact_median: bool = True,
                            accuracy: int = APPROX_MEDIAN_ACCURACY) -> DataFrame:
     """Duration statistics of resolved incidents per resolution date, service and severity.

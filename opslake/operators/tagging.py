@@ -60,7 +60,7 @@ def repeated_keys(df: DataFrame, key: str, scope: tuple[str, ...] = ()) -> DataF
 def _join_keys(df: DataFrame, keys: DataFrame, key: str, scope) -> Column:
     cond = df[key] == keys[_DUP_FLAG]
     for i, c in enumerate(scope):
-        cond = cond & (df[c] == keys[f"__s{i}"])
+        cond = cond & df[c].eqNullSafe(keys[f"__s{i}"])
     return cond
 
 
@@ -69,7 +69,7 @@ def mark_repeated_keys(df: DataFrame, key: str, broadcast_check: bool = True,
     """Append boolean ``__dup_key``: the row's non-NULL key occurs more than once.
 
     ``scope`` columns (for example a batch id) restrict the count to rows that
-    share them.  ``keys`` is a set from ``repeated_keys`` (default: computed
+    share them; NULL scopes are one scope.  ``keys`` is a set from ``repeated_keys`` (default: computed
     here).  With ``broadcast_check`` the set is measured first and, within
     ``BROADCAST_KEYS_MAX_*``, broadcast: the wide rows are never shuffled.  A
     larger set is shuffle-joined, and keys with at least ``HOT_KEY_MIN_ROWS``
@@ -96,8 +96,9 @@ def mark_repeated_keys(df: DataFrame, key: str, broadcast_check: bool = True,
     hot, _ = measured_broadcast(hot, F.length("__hk"), max_rows=HOT_KEYS_MAX_ROWS)
     hot_cond = F.col(key) == F.col("__hk")
     for i, c in enumerate(scope):
-        hot_cond = hot_cond & (F.col(c) == F.col(f"__hs{i}"))
-    salt = F.when(F.col("__hk").isNotNull(), F.pmod(F.monotonically_increasing_id(), F.lit(SALT_BUCKETS)))
+        hot_cond = hot_cond & F.col(c).eqNullSafe(F.col(f"__hs{i}"))
+    # NULL keys match nothing; the salt keeps them from meeting in one task.
+    salt = F.when(F.col("__hk").isNotNull() | F.col(key).isNull(), F.pmod(F.monotonically_increasing_id(), F.lit(SALT_BUCKETS)))
     salted = (df.join(hot, hot_cond, "left")
               .select(*df.columns, F.col("__hk").isNotNull().alias("__hot"),
                       F.coalesce(salt, F.lit(-1)).cast("int").alias("__salt")))
@@ -177,7 +178,7 @@ def tag_violations(df: DataFrame, rules: list[QualityRule], key: str = "incident
     """
     unique_rule_key(rules, key)
     if any(r.is_unique for r in rules):
-        marked = mark_repeated_keys(df, key, broadcast_check, scope)
+        marked = mark_repeated_keys(df, key, broadcast_check, scope, repeated)
         return marked.select(*df.columns, issues_expression(rules, F.col(_DUP_FLAG)).alias(ISSUES))
     return df.select(*df.columns, issues_expression(rules).alias(ISSUES))
 

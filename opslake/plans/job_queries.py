@@ -186,3 +186,11 @@ def quarantine_by_batch(spark: SparkSession, folder: str) -> DataFrame:
     write_batch_quarantines(spark, rejected, lake.batch_quarantine_root)
     stored = T.StructType([f for f in rejected.schema.fields if f.name != "batch_id"])
     return read_batch_quarantine(spark, lake.batch_quarantine_root, stored)
+
+
+def resolution_sla_breaches(spark: SparkSession, folder: str) -> DataFrame:
+    """Resolved incidents per day, service and severity that took longer than their target."""
+    inp, lake = _silver_lake(spark, folder, "gold-sla")
+    jobs.job_gold_sla(lake, inp.table("sla_targets"))
+    return lake.gold_sla.read_current().select(
+        "resolution_date", "service", "severity", "target_minutes", "resolved_incident_count", "breach_count")

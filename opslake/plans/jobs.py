@@ -9,9 +9,9 @@ Every job appends one run record, also on failure.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from ..functions.rules import QualityRule
 from ..incidents import KEY, RESOLUTION_GRAIN, SUMMARY_GRAIN
@@ -43,6 +43,7 @@ class Lake:
         self.silver = VersionedDataset(self.spark, f"{self.root}/silver")
         self.gold_summary = VersionedDataset(self.spark, f"{self.root}/gold/incident_summary")
         self.gold_resolution = VersionedDataset(self.spark, f"{self.root}/gold/resolution_performance")
+        self.gold_sla = VersionedDataset(self.spark, f"{self.root}/gold/resolution_sla_breaches")
         self.quarantine_path = f"{self.root}/quarantine/full_load"
         self.batch_quarantine_root = f"{self.root}/quarantine/batches"
         self.audit_path = f"{self.root}/_runs"
@@ -57,6 +58,8 @@ class StageResult:
     quality_gate_passed: bool | None = None
     version_path: str | None = None
     error: str | None = None
+    invalid_records: int | None = None
+    preview: list[Row] = field(default_factory=list)
 
 
 def job_bronze(lake: Lake, extract: DataFrame, rules: list[QualityRule],
@@ -82,9 +85,8 @@ def job_bronze(lake: Lake, extract: DataFrame, rules: list[QualityRule],
             stored.unpersist()
         run.counts(cand.row_count + invalid, cand.row_count)
         run.published(cand.path)
-        _log.info("bronze load: total=%d valid=%d invalid=%d", cand.row_count + invalid,
-                  cand.row_count, invalid)
-    return StageResult("bronze", "SUCCESS", cand.row_count + invalid, cand.row_count, None, cand.path)
+    return StageResult("bronze", "SUCCESS", cand.row_count + invalid, cand.row_count, None, cand.path,
+                       invalid_records=invalid)
 
 
 def _gated_publish(lake: Lake, run: RunRecord, target: VersionedDataset, candidate_df: DataFrame,
@@ -124,9 +126,8 @@ def _gold_job(lake: Lake, name: str, target: VersionedDataset, build, report, gr
         n_out, path = _gated_publish(lake, run, target, build(silver),
                                      lambda written: report(written, silver))
         run.counts(n_in, n_out)
-        for row in gold.top_rows(lake.spark.read.parquet(path), grain, 10).collect():
-            _log.info("%s preview: %s", name, row)
-    return StageResult(name, "SUCCESS", n_in, n_out, True, path)
+        preview = gold.top_rows(lake.spark.read.parquet(path), grain, 10).collect()
+    return StageResult(name, "SUCCESS", n_in, n_out, True, path, preview=preview)
 
 
 def job_gold_summary(lake: Lake) -> StageResult:
@@ -141,6 +142,12 @@ def job_gold_resolution(lake: Lake) -> StageResult:
                      G.resolution_gate_report, RESOLUTION_GRAIN)
 
 
+def job_gold_sla(lake: Lake, targets: DataFrame) -> StageResult:
+    """Daily breaches of the resolution targets from the current Silver, gated and published."""
+    return _gold_job(lake, "gold_sla", lake.gold_sla, lambda silver: gold.sla_breaches(silver, targets),
+                     G.sla_gate_report, RESOLUTION_GRAIN)
+
+
 def full_refresh(lake: Lake, extract: DataFrame, rules: list[QualityRule],
                  fields: list[ContractField]) -> list[StageResult]:
     """Bronze, Silver, then both Gold tables; a failed stage stops all later ones."""

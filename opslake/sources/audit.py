@@ -76,9 +76,8 @@ class RunRecord:
         try:
             self._append()
         except Exception:
-            if exc is None:
-                raise
-            _log.exception("could not record the failed run %s", self.values["run_id"])
+            # The job's own outcome stands, published data included.
+            _log.warning("could not record the run %s", self.values["run_id"], exc_info=True)
         return False
 
     def _append(self) -> None:
