@@ -69,9 +69,9 @@ def test_three_batch_scenario(spark, workdir):
 def test_unsafe_batch_id_is_rejected(spark, workdir):
     lake = Lake(spark, workdir)
     land = landing(spark, [("../outside.csv", [incident("INC-1")])])
-    assert process_next(lake, land, RULES) is None
+    assert incremental.process_next(lake, land, RULES) is None
     with pytest.raises(ValueError):
-        process_batch(lake, "../outside", land.records("../outside.csv"), RULES)
+        incremental.process_batch(lake, "../outside", land.records("../outside.csv"), RULES)
     assert not lake.bronze.has_version()
 
 
