@@ -27,6 +27,8 @@ from opslake.llm.text_arrays import Spans, mix, slices
 
 WINDOW = 200
 NAME_BYTES = 72
+# Text and runs handled at once; every byte of text needs about a hundred bytes of arrays.
+TEXT_BYTES, RUNS_AT_ONCE = 1 << 19, 1 << 10
 
 
 def _sliding_least(x: np.ndarray, size: int) -> np.ndarray:
@@ -45,7 +47,7 @@ def _runs(batch: pa.RecordBatch) -> Iterator[tuple]:
 
     The windows of a run start at ``start`` to ``end - 1``.
     """
-    for part, data, offsets in slices(batch):
+    for part, data, offsets in slices(batch, size=TEXT_BYTES):
         if len(data) < WINDOW:
             continue
         spans = Spans(data)
@@ -76,7 +78,10 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
     def names(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for _, _, _, spans, name, start, end, _ in _runs(batch):
             if len(name):
-                yield mix(np.append(name, name[_repeats_inside(spans, name, start, end)]))
+                yield mix(name)
+            for k in range(0, len(name), RUNS_AT_ONCE):
+                own = slice(k, k + RUNS_AT_ONCE)
+                yield mix(name[own][_repeats_inside(spans, name[own], start[own], end[own])])
 
     size = text.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shared = docs.sparkSession.sparkContext.broadcast(repeat_filter(text, names, size // 60))
