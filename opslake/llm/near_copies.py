@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opslake.llm.components import connected
@@ -39,6 +39,9 @@ SIMILAR = "100 * shared >= 80 * (size_a + size_b - shared)"
 # Small sets are dealt out in several ways, so that one of them leaves few parts empty.
 SMALL, SMALL_DEALS = 64, 4
 
+# 64-bit words of the parity bits that tell most dissimilar pairs apart without their sets.
+PARITY_WORDS = 16
+
 _SALT = np.uint64(0x2545F4914F6CDD1D)
 
 
@@ -120,8 +123,23 @@ def sketch(found: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return mix(parity + mix(tag.astype(np.uint64) * _SALT))[kept], of_cell[kept], text, np.maximum(needed, 1)
 
 
+def parity_bits(found: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """``PARITY_WORDS`` words per text; every shingle flips one bit.
+
+    Two texts differ in at least as many shingles as bits.
+    """
+    bits = np.zeros((len(first) - 1) * PARITY_WORDS, np.uint64)
+    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    word = (found >> np.uint64(6)) % np.uint64(PARITY_WORDS)
+    np.bitwise_xor.at(bits, text * PARITY_WORDS + word.astype(np.int64), np.uint64(1) << (found & np.uint64(63)))
+    return bits
+
+
 def _sketched(docs: DataFrame) -> DataFrame:
-    """``doc_id, size, digest, keys, shingles``; the last two only where a similar text may exist."""
+    """``doc_id, size, digest, views, shingles, bits``; the last three only where a similar text may exist.
+
+    A view holds sketch keys, and the number of them that any similar text shares.
+    """
     text = docs.select("doc_id", "text")
 
     def keys_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -137,22 +155,34 @@ def _sketched(docs: DataFrame) -> DataFrame:
                 keys, view, text, needed = sketch(found, first)
                 again = shared.value.might_repeat(keys)
                 keys, view = keys[again], view[again]
-                enough = np.bincount(view, minlength=len(text)) >= needed
-                keys, of = keys[enough[view]], text[view[enough[view]]]
-                order = np.argsort(of, kind="stable")
-                key_first = np.searchsorted(of[order], np.arange(part.num_rows + 1))
+                held_keys = np.bincount(view, minlength=len(text))
+                enough = held_keys >= needed
+                keys, view = keys[enough[view]], view[enough[view]]
+                order = np.lexsort([view, text[view]])
+                views = np.flatnonzero(enough)
+                views = views[np.argsort(text[views], kind="stable")]
+                key_first = np.append(0, np.cumsum(held_keys[views]))
+                view_first = np.searchsorted(text[views], np.arange(part.num_rows + 1))
+                view_rows = pa.StructArray.from_arrays(
+                    [pa.array(needed[views], pa.int32()),
+                     pa.ListArray.from_arrays(pa.array(key_first, pa.int32()), pa.array(keys[order].view(np.int64)))],
+                    ["needed", "keys"])
                 sizes = np.diff(first)
-                kept = np.diff(key_first) > 0
+                kept = np.diff(view_first) > 0
                 held = np.append(0, np.cumsum(np.where(kept, sizes, 0)))
                 total = np.append(np.uint64(0), np.cumsum(mix(found)))
+                own = found[np.repeat(kept, sizes)]
                 yield pa.record_batch({
                     "doc_id": part.column("doc_id"), "size": pa.array(sizes, pa.int64()),
                     "digest": pa.array((total[first[1:]] - total[first[:-1]]).view(np.int64)),
-                    "keys": pa.ListArray.from_arrays(pa.array(key_first, pa.int32()), pa.array(keys[order].view(np.int64))),
-                    "shingles": pa.ListArray.from_arrays(pa.array(held, pa.int32()),
-                                                         pa.array(found[np.repeat(kept, sizes)].view(np.int64)))})
+                    "views": pa.ListArray.from_arrays(pa.array(view_first, pa.int32()), view_rows),
+                    "shingles": pa.ListArray.from_arrays(pa.array(held, pa.int32()), pa.array(own.view(np.int64))),
+                    "bits": pa.ListArray.from_arrays(
+                        pa.array(np.append(0, np.cumsum(kept * PARITY_WORDS)), pa.int32()),
+                        pa.array(parity_bits(own, np.append(0, np.cumsum(sizes[kept]))).view(np.int64)))})
 
-    return stage(text.mapInArrow(rows, "doc_id long, size long, digest long, keys array<long>, shingles array<long>"), "sketches")
+    return stage(text.mapInArrow(rows, "doc_id long, size long, digest long, "
+                                       "views array<struct<needed:int,keys:array<long>>>, shingles array<long>, bits array<long>"), "sketches")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -171,13 +201,37 @@ def _apart(pairs: DataFrame, joined: DataFrame) -> DataFrame:
     return pairs.where("in_a != in_b").select("a", "b")
 
 
+def _still_open(keys: DataFrame, sets: DataFrame, joined: DataFrame) -> DataFrame:
+    """The pairs (a, b) in different components that may be similar.
+
+    Such a pair shares the needed number of a view's keys, all of them held by
+    several components.  So it meets in one of the rarest, when one less than
+    that number, the most frequent ones, are left out of each view.  Pairs whose
+    parity bits differ too much are dropped where they meet.
+    """
+    named = keys.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id"))
+    mixed = (named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+             .where("low != high and n > 2").select("key", "n"))
+    frequent = Window.partitionBy("doc_id", "view").orderBy(F.desc("n"), "key")
+    rare = stage(named.join(mixed, "key").join(sets.select("doc_id", "size", "bits"), "doc_id")
+                 .withColumn("place", F.row_number().over(frequent)).where("place >= needed")
+                 .select("key", "doc_id", "component", "size", "bits"), "open-parts")
+    other = rare.select("key", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "component", "size", "bits")))
+    differing = sum((F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("other_bits")[i])) for i in range(PARITY_WORDS)), F.lit(0))
+    return (rare.join(other, "key").where("doc_id < other_doc_id and component != other_component")
+            .where(9 * differing <= F.col("size") + F.col("other_size"))
+            .select(F.col("doc_id").alias("a"), F.col("other_doc_id").alias("b")).distinct())
+
+
 def near_copy_groups(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id``: the smallest document reachable over links of similar sets."""
     sketched = _sketched(docs)
     classes = sketched.where("size > 0").groupBy("size", "digest").agg(F.min("doc_id").alias("doc_id"))
-    sets = stage(sketched.where("size(keys) > 0").select("doc_id", "size", "keys", "shingles")
+    sets = stage(sketched.where("size(views) > 0").select("doc_id", "size", "views", "shingles", "bits")
                  .join(classes.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "sets")
-    keys = sets.select("doc_id", F.explode("keys").alias("key"))
+    keys = (sets.select("doc_id", F.posexplode("views").alias("view", "held"))
+            .select("doc_id", "view", "held.needed", F.explode("held.keys").alias("key")))
     holders = keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.count("*").alias("holders")).where("holders > 1")
     stars = stage(keys.join(holders, "key").where("doc_id != a").groupBy("a", F.col("doc_id").alias("b"))
                   .agg(F.count("*").alias("agreeing")), "stars")
@@ -189,14 +243,7 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     links = links.unionByName(stage(_verified(_apart(stars.select("a", "b"), joined), sets), "similar"))
     joined = stage(connected(links), "joined")
 
-    named = keys.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    mixed = (named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
-             .where("low != high and n > 2").select("key"))
-    open_keys = stage(named.join(mixed, "key"), "open-parts")
-    other = open_keys.select("key", F.col("doc_id").alias("b"), F.col("component").alias("in_b"))
-    pairs = (open_keys.withColumnRenamed("doc_id", "a").join(other, "key").where("a < b and component != in_b")
-             .select("a", "b").distinct().join(stars, ["a", "b"], "left_anti"))
+    pairs = _still_open(keys, sets, joined).join(stars, ["a", "b"], "left_anti")
     links = links.unionByName(stage(_verified(pairs, sets), "similar"))
     joined = connected(links)
 
