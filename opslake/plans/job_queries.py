@@ -172,8 +172,7 @@ def quarantine_by_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Per-batch quarantine of every landed file to apply, read back from its folders.
 
     All batches are parsed and tagged together (duplicates counted per batch)
-    and stored in one distributed write; each batch folder is moved into place
-    only if the batch has none yet.
+    and stored in one distributed write, a folder for each batch.
     """
     inp = Inputs(spark, folder)
     lake = _lake(spark, "quarantine-batches")
@@ -183,7 +182,7 @@ def quarantine_by_batch(spark: SparkSession, folder: str) -> DataFrame:
                                           "left_semi")
     tagged = batches.tag_batches(incremental.LandedLines(lines, to_apply, inp.fields).all_records(), inp.rules)
     rejected = quarantined_rows(tagged)
-    write_batch_quarantines(spark, rejected, lake.batch_quarantine_root)
+    write_batch_quarantines(rejected, lake.batch_quarantine_root)
     stored = T.StructType([f for f in rejected.schema.fields if f.name != "batch_id"])
     return read_batch_quarantine(spark, lake.batch_quarantine_root, stored)
 

@@ -283,11 +283,6 @@ def _resolution_gate(spark, folder, names):
     return G.resolution_gate_report(gold.resolution_performance(s), s, gates=names)
 
 
-def gate_summary_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """The incident summary carries its 8 column names."""
-    return _summary_gate(spark, folder, ("gate_summary_columns",))
-
-
 def gate_summary_total(spark: SparkSession, folder: str) -> DataFrame:
     """Summary incident counts add up to the Silver row count."""
     return _summary_gate(spark, folder, ("gate_summary_total",))
@@ -303,11 +298,6 @@ def gate_summary_grain(spark: SparkSession, folder: str) -> DataFrame:
     return _summary_gate(spark, folder, ("gate_summary_grain",))
 
 
-def gate_resolution_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """The resolution table carries its 8 column names."""
-    return _resolution_gate(spark, folder, ("gate_resolution_columns",))
-
-
 def gate_resolution_total(spark: SparkSession, folder: str) -> DataFrame:
     """Resolved counts add up to the eligible Silver rows."""
     return _resolution_gate(spark, folder, ("gate_resolution_total",))

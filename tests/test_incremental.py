@@ -102,7 +102,7 @@ def test_failed_publish_can_be_retried(spark, workdir):
     assert lake.bronze.applied_batches().count() == 0
     r = incremental.process_next(lake, land, RULES)
     assert r.status == "processed" and lake.bronze.applied_batches().count() == 1
-    assert sorted(os.listdir(os.path.join(workdir, "quarantine", "batches"))) == ["_staging", "batch_id=batch_0003"]
+    assert os.listdir(os.path.join(workdir, "quarantine", "batches")) == ["batch_id=batch_0003"]
 
 
 def test_history_rebuild_equals_sequential_upserts(spark, workdir):

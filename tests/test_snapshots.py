@@ -4,7 +4,8 @@ import pytest
 
 from opslake.sources import storage
 from opslake.sources.audit import RunRecord, read_runs
-from opslake.sources.quarantine import overwrite_quarantine, read_batch_quarantine, store_batch_quarantine
+from opslake.sources.quarantine import (overwrite_quarantine, read_batch_quarantine, store_batch_quarantine,
+                                         write_batch_quarantines)
 from opslake.sources.snapshots import NothingPublished, PublishError, VersionedDataset
 
 
@@ -116,6 +117,24 @@ def test_batch_quarantine_written_once(spark, workdir):
         store_batch_quarantine(spark, df, root, "../outside")
 
 
+def test_incomplete_batch_quarantine_is_replaced(spark, workdir):
+    root = os.path.join(workdir, "qb")
+    df = snap(spark, [(1, "a"), (2, "b")])
+    df.limit(1).write.parquet(os.path.join(root, "batch_id=b1"))
+    os.remove(os.path.join(root, "batch_id=b1", "_SUCCESS"))
+    assert store_batch_quarantine(spark, df, root, "b1") == 2
+    assert rows(read_batch_quarantine(spark, root, df.schema)) == [("b1", 1, "a"), ("b1", 2, "b")]
+
+
+def test_quarantine_of_a_group_replaces_its_own_batches_only(spark, workdir):
+    root = os.path.join(workdir, "qb")
+    both = spark.createDataFrame([(1, "a", "b1"), (2, "b", "b2")], "incident_id bigint, service string, batch_id string")
+    write_batch_quarantines(both, root)
+    write_batch_quarantines(both.where("batch_id = 'b2'"), root)
+    out = read_batch_quarantine(spark, root, snap(spark, []).schema)
+    assert rows(out) == [("b1", 1, "a"), ("b2", 2, "b")]
+
+
 def test_run_record_success_and_failure(spark, workdir):
     path = os.path.join(workdir, "runs")
     with RunRecord(spark, path, "job") as run:
