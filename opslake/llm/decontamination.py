@@ -2,7 +2,9 @@
 
 Texts become templates: numbers, names (capitalised words inside a sentence) and
 units are replaced by typed placeholders, other words are lower-cased.  Windows
-of ``WINDOW`` template words are joined by hash.  The values in the placeholders
+of ``WINDOW`` template words are joined by hash.  A second template keeps the
+capitalised words as plain words, so a text written in capitals, in title case or
+in small letters only matches too.  The values in the placeholders
 then have to agree: along one alignment of item and document, an item's value
 must always stand for the same value of the document, and the other way round.
 
@@ -43,6 +45,9 @@ _DIGIT = np.zeros(256, bool)
 _DIGIT[48:58] = True
 _CLOSING = np.zeros(256, bool)
 _CLOSING[[10, 33, 46, 58, 63]] = True
+# Small letters of all characters up to three bytes long, where they take as many bytes.
+_SMALL = np.array([ord(small) if len(small) == 1 and (ord(small) < 0x800) == (c < 0x800) and ord(small) > 127 else c
+                   for c, small in ((c, chr(c).lower()) for c in range(1 << 16))], np.int32)
 
 
 def _fingerprints(names: list[str]) -> np.ndarray:
@@ -55,8 +60,30 @@ def _among(found: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, found), len(known) - 1)] == found
 
 
-def _windows(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Slices with ``template, text, at, word, slot``: each window's hash, text and first word; all words and which are slots."""
+def _lower(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The text in small letters, and where a capital letter begins."""
+    lowered = lower_ascii(data)
+    capital = lowered != data
+    for size, lead, end in ((2, 0xC0, 0xE0), (3, 0xE0, 0xF0)):
+        at = np.flatnonzero((data >= lead) & (data < end))
+        code = data[at].astype(np.int32) - lead
+        for k in range(1, size):
+            code = code << 6 | data[at + k] & 63
+        small = _SMALL[code]
+        at, small = at[small != code], small[small != code]
+        capital[at] = True
+        for k in range(size - 1, 0, -1):
+            lowered[at + k] = 128 | small & 63
+            small = small >> 6
+        lowered[at] = lead | small
+    return lowered, capital
+
+
+def _windows(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """``part, template, text, at, place, word, slot``, twice for each slice: with and without names as placeholders.
+
+    For each window its hash, its text, and its first word among all words and in the text; all words and which are slots.
+    """
     numbers, units = _fingerprints(NUMBER_WORDS), _fingerprints(UNITS)
     for part, data, offsets in slices(batch):
         if not len(data):
@@ -64,40 +91,41 @@ def _windows(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray
         # A point or comma between digits belongs to the number.
         digit = np.concatenate([[False], _DIGIT[data], [False]])
         inner = ((data == 44) | (data == 46)) & digit[:-2] & digit[2:]
-        lowered = lower_ascii(data)
+        lowered, capital = _lower(data)
         starts, ends, first = words(np.where(inner, np.uint8(48), data), offsets, LETTERS | _DIGIT)
         word = Spans(lowered).of(starts, ends)
         text = np.repeat(np.arange(part.num_rows), np.diff(first))
 
         closed = np.append(0, np.cumsum(_CLOSING[data]))
         opens = np.append(True, (closed[starts[1:]] > closed[ends[:-1]]) | (text[1:] != text[:-1]))[:len(starts)]
-        head, second = data[starts], data[np.minimum(starts + 1, len(data) - 1)]
-        capital = ((head >= 65) & (head <= 90)) | ((head == 0xC3) & (second >= 0x80) & (second <= 0x9E))
-        kind = np.where(_DIGIT[head] | _among(word, numbers), 1, np.where(_among(word, units), 2, np.where(capital & ~opens, 3, 0)))
-
-        code = np.where(kind > 0, mix(kind.astype(np.uint64)), word)
-        n = max(0, len(code) - WINDOW + 1)
-        template = np.zeros(n, np.uint64)
-        for k in range(WINDOW):
-            template = template * np.uint64(0x9E3779B97F4A7C15) + code[k:k + n]
-        plain = np.append(0, np.cumsum(kind == 0))
-        at = np.flatnonzero((text[:n] == text[WINDOW - 1:WINDOW - 1 + n]) & (plain[WINDOW:WINDOW + n] - plain[:n] >= LEAST_PLAIN))
-        yield part, mix(template[at]), text[at], at, word, kind > 0
+        kind = np.where(_DIGIT[data[starts]] | _among(word, numbers), 1, np.where(_among(word, units), 2, 0))
+        name = capital[starts] & ~opens & (kind == 0)
+        n = max(0, len(word) - WINDOW + 1)
+        whole = text[:n] == text[WINDOW - 1:WINDOW - 1 + n]
+        named = np.append(0, np.cumsum(name))
+        # Without a name in it, a window has the same template both times.
+        for kinds, wanted in ((np.where(name, 3, kind), whole), (kind, whole & (named[WINDOW:WINDOW + n] > named[:n]))):
+            code = np.where(kinds > 0, mix(kinds.astype(np.uint64)), word)
+            template = np.zeros(n, np.uint64)
+            for k in range(WINDOW):
+                template = template * np.uint64(0x9E3779B97F4A7C15) + code[k:k + n]
+            plain = np.append(0, np.cumsum(kinds == 0))
+            at = np.flatnonzero(wanted & (plain[WINDOW:WINDOW + n] - plain[:n] >= LEAST_PLAIN))
+            yield part, mix(template[at]), text[at], at, at - first[text[at]], word, kinds > 0
 
 
 def _rows(id_column: str, wanted: np.ndarray | None):
     """Arrow function from texts to their windows, only those in the filter ``wanted`` where given."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, template, text, at, word, slot in _windows(batch):
+            for part, template, text, at, place, word, slot in _windows(batch):
                 if wanted is not None:
-                    place = (template >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-                    hit = (wanted[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
-                    template, text, at = template[hit], text[hit], at[hit]
-                begin = np.searchsorted(text, text)  # positions count within a text's own windows
+                    bit = (template >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+                    hit = (wanted[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
+                    template, text, at, place = template[hit], text[hit], at[hit], place[hit]
                 yield pa.record_batch({
                     "template": pa.array(template.view(np.int64)), id_column: part.column(id_column).take(pa.array(text)),
-                    "place": pa.array(at - (at[begin] if len(at) else at)),
+                    "place": pa.array(place),
                     "slots": pa.array([word[a:a + WINDOW][slot[a:a + WINDOW]].view(np.int64) for a in at], pa.list_(pa.int64()))})
     return rows
 
@@ -121,7 +149,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                        lambda s: F.struct(s["item"].alias("item"), s["doc"].alias("doc")))
     aligned = (found.alias("d").join(items.alias("i"), "template")
                .groupBy("doc_id", "item_id", (F.col("d.place") - F.col("i.place")).alias("shift"))
-               .agg(F.count_distinct("template").alias("n_windows"), F.collect_set(pair).alias("values")))
+               .agg(F.count_distinct("i.place").alias("n_windows"), F.collect_set(pair).alias("values")))
     values = F.array_distinct(F.flatten("values"))
     item_values = F.array_distinct(F.transform(values, lambda v: v["item"]))
     doc_values = F.array_distinct(F.transform(values, lambda v: v["doc"]))

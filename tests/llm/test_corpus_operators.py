@@ -169,6 +169,13 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert sorted(r.doc_id for r in decontamination.drop_leaks(docs, items).collect()) == [0, 1, 2, 4]
 
 
+def test_leaks_in_any_capitals(spark):
+    item = "The old keeper of Brünn counts 40 grey geese, then the Ältere of them walks to Ústí over the frozen river."
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    docs = documents(spark, [item.upper(), item.title(), item.lower(), item.upper().replace("40", "55"), prose(2, 90).upper()])
+    assert sorted(r.doc_id for r in decontamination.find_leaks(docs, items).collect()) == [0, 1, 2, 3]
+
+
 def test_languages_on_unseen_text(spark):
     sounds = {"xx": "ba lo mi tu", "yy": "krz szt prn gvd"}
     texts, langs = [None, "123 !"], {}
