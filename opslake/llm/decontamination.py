@@ -4,9 +4,11 @@ Texts become templates: numbers, names (capitalised words inside a sentence) and
 units are replaced by typed placeholders, other words are lower-cased.  Windows
 of ``WINDOW`` template words are joined by hash.  A second template keeps the
 capitalised words as plain words, so a text written in capitals, in title case or
-in small letters only matches too.  The values in the placeholders
-then have to agree: along one alignment of item and document, an item's value
-must always stand for the same value of the document, and the other way round.
+in small letters only matches too.
+
+Windows whose placeholders hold the item's own values always count.  Other values
+have to agree: along a run of neighbouring windows, a value of the item must always
+stand for the same value of the document.  Two values of the item may become one.
 
 A filter of fixed size, made from the benchmark's windows, keeps all other
 document windows out of the join, whatever the size of either side.
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opslake.llm.staging import stage
@@ -131,7 +133,7 @@ def _rows(id_column: str, wanted: np.ndarray | None):
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``doc_id, item_id, n_windows``: documents that hold template windows of a benchmark item, with consistent slots."""
+    """``doc_id, item_id, n_windows``: documents that hold template windows of a benchmark item, verbatim or with consistent values."""
     items = stage(benchmark.select("item_id", "text").mapInArrow(
         _rows("item_id", None), "template long, item_id long, place long, slots array<long>"), "benchmark-windows")
     bits = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
@@ -147,14 +149,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = docs.select("doc_id", "text").mapInArrow(rows, "template long, doc_id long, place long, slots array<long>")
     pair = F.transform(F.arrays_zip(F.col("i.slots").alias("item"), F.col("d.slots").alias("doc")),
                        lambda s: F.struct(s["item"].alias("item"), s["doc"].alias("doc")))
-    aligned = (found.alias("d").join(items.alias("i"), "template")
-               .groupBy("doc_id", "item_id", (F.col("d.place") - F.col("i.place")).alias("shift"))
-               .agg(F.count_distinct("i.place").alias("n_windows"), F.collect_set(pair).alias("values")))
-    values = F.array_distinct(F.flatten("values"))
-    item_values = F.array_distinct(F.transform(values, lambda v: v["item"]))
-    doc_values = F.array_distinct(F.transform(values, lambda v: v["doc"]))
-    return (aligned.where((F.size(item_values) == F.size(values)) & (F.size(doc_values) == F.size(values)))
-            .groupBy("doc_id", "item_id").agg(F.sum("n_windows").alias("n_windows")))
+    met = (found.alias("d").join(items.alias("i"), "template")
+           .select("doc_id", "item_id", (F.col("d.place") - F.col("i.place")).alias("shift"), F.col("i.place").alias("place"),
+                   pair.alias("values"), (F.col("i.slots") == F.col("d.slots")).alias("verbatim")))
+    # Neighbouring windows have the same distance to their rank.
+    rank = F.dense_rank().over(Window.partitionBy("doc_id", "item_id", "shift").orderBy("place"))
+    runs = (met.withColumn("run", F.col("place") - rank).groupBy("doc_id", "item_id", "shift", "run")
+            .agg(F.count_distinct("place").alias("all"), F.count_distinct(F.when(F.col("verbatim"), F.col("place"))).alias("verbatim"),
+                 F.array_distinct(F.flatten(F.collect_set("values"))).alias("values")))
+    one_each = F.size(F.array_distinct(F.transform("values", lambda v: v["item"]))) == F.size("values")
+    return (runs.select("doc_id", "item_id", F.when(one_each, F.col("all")).otherwise(F.col("verbatim")).alias("n"))
+            .where("n > 0").groupBy("doc_id", "item_id").agg(F.sum("n").alias("n_windows")))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -163,10 +163,12 @@ def test_leaks_with_other_numbers_and_names(spark):
     item = "A train leaves with Alice at 40 km per hour and then Alice walks another 12 miles to the old station house."
     items = spark.createDataFrame([(7, item), (8, None), (9, "too short")], "item_id long, text string")
     changed = item.replace("Alice", "Bruno").replace("40", "55").replace("12", "3.5")
-    mixed = item.replace("Alice", "Bruno", 1)  # one name stands for two
-    docs = documents(spark, [None, "", prose(2, 300), prose(3, 50) + ". " + changed, mixed, item])
-    assert sorted((r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, items).collect()) == [(3, 7), (5, 7)]
-    assert sorted(r.doc_id for r in decontamination.drop_leaks(docs, items).collect()) == [0, 1, 2, 4]
+    mixed = item.replace("Alice", "Bruno", 1)  # one name stands for two, the rest is verbatim
+    merged = changed.replace("55", "4").replace("3.5", "4")  # two numbers become one
+    unlike = mixed.replace("Alice", "Carla").replace("40", "55").replace("12", "13")  # no window is verbatim
+    docs = documents(spark, [None, "", prose(2, 300), prose(3, 50) + ". " + changed, mixed, item, merged, unlike])
+    assert sorted((r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, items).collect()) == [(3, 7), (4, 7), (5, 7), (6, 7)]
+    assert sorted(r.doc_id for r in decontamination.drop_leaks(docs, items).collect()) == [0, 1, 2, 7]
 
 
 def test_leaks_in_any_capitals(spark):
