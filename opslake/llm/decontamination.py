@@ -13,13 +13,18 @@ stand for the same value of the document.  Two values of the item may become one
 A filter of fixed size, made from the benchmark's windows, keeps all other
 document windows out of the join, whatever the size of either side.
 
-Defined results: null texts have no window; an item of fewer than ``WINDOW``
-words matches nothing; repeated items or documents give one row per id.
+An item of fewer than ``WINDOW`` words is one window of its whole length.  Where
+placeholders leave too few plain words, as in a short question or a list of numbers,
+the item's own words are compared, and a document has to hold all of them in a row.
+
+Defined results: null texts have no window; an item of one or two words is found
+wherever they stand; repeated items or documents give one row per id.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -81,11 +86,23 @@ def _lower(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return lowered, capital
 
 
-def _windows(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """``part, template, text, at, place, word, slot``, twice for each slice: with and without names as placeholders.
+class Windows(NamedTuple):
+    """Windows of one size in a slice: hash, text, first word among all words and in the text, windows needed for a match."""
+
+    part: pa.RecordBatch
+    size: int
+    own: bool  # all words stand for themselves
+    template: np.ndarray
+    text: np.ndarray
+    at: np.ndarray
+    place: np.ndarray
+    needed: np.ndarray
+    word: np.ndarray  # of all words, as is ``slot``, which tells the placeholders
+    slot: np.ndarray
+
 
-    For each window its hash, its text, and its first word among all words and in the text; all words and which are slots.
-    """
+def _windows(batch: pa.RecordBatch, sizes: set[tuple[int, bool]] | None) -> Iterator[Windows]:
+    """The windows of documents in the ``sizes`` (size, own) that the items have; without ``sizes``, those of items."""
     numbers, units = _fingerprints(NUMBER_WORDS), _fingerprints(UNITS)
     for part, data, offsets in slices(batch):
         if not len(data):
@@ -102,64 +119,86 @@ def _windows(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray
         opens = np.append(True, (closed[starts[1:]] > closed[ends[:-1]]) | (text[1:] != text[:-1]))[:len(starts)]
         kind = np.where(_DIGIT[data[starts]] | _among(word, numbers), 1, np.where(_among(word, units), 2, 0))
         name = capital[starts] & ~opens & (kind == 0)
-        n = max(0, len(word) - WINDOW + 1)
-        whole = text[:n] == text[WINDOW - 1:WINDOW - 1 + n]
-        named = np.append(0, np.cumsum(name))
-        # Without a name in it, a window has the same template both times.
-        for kinds, wanted in ((np.where(name, 3, kind), whole), (kind, whole & (named[WINDOW:WINDOW + n] > named[:n]))):
-            code = np.where(kinds > 0, mix(kinds.astype(np.uint64)), word)
-            template = np.zeros(n, np.uint64)
-            for k in range(WINDOW):
-                template = template * np.uint64(0x9E3779B97F4A7C15) + code[k:k + n]
-            plain = np.append(0, np.cumsum(kinds == 0))
-            at = np.flatnonzero(wanted & (plain[WINDOW:WINDOW + n] - plain[:n] >= LEAST_PLAIN))
-            yield part, mix(template[at]), text[at], at, at - first[text[at]], word, kinds > 0
-
-
-def _rows(id_column: str, wanted: np.ndarray | None):
+        length = np.diff(first)[text]
+        place = np.arange(len(word)) - first[text]
+        named = np.cumsum(np.append(0, np.append(name, np.zeros(WINDOW, bool))))
+        covered = np.zeros(part.num_rows, bool)
+        for form, kinds in enumerate((np.where(name, 3, kind), kind, np.zeros_like(kind))):
+            own = form == 2
+            if sizes is not None and not any(o == own for _, o in sizes):
+                continue
+            code = np.append(np.where(kinds > 0, mix(kinds.astype(np.uint64)), word), np.zeros(WINDOW, np.uint64))
+            plain = np.cumsum(np.append(0, np.append(kinds == 0, np.zeros(WINDOW, bool))))
+            template = np.zeros(len(word), np.uint64)
+            for size in range(1, WINDOW + 1):
+                template = template * np.uint64(0x9E3779B97F4A7C15) + code[size - 1:size - 1 + len(word)]
+                if sizes is not None and (size, own) not in sizes:
+                    continue
+                wanted = place + size <= length
+                if sizes is None:
+                    wanted &= (length == size) | (size == WINDOW)
+                if not own:
+                    wanted &= plain[size:size + len(word)] - plain[:len(word)] >= LEAST_PLAIN
+                elif sizes is None and size == WINDOW:
+                    wanted &= ~covered[text]
+                if form == 1:  # without a name in it, a window has the same template as before
+                    wanted &= named[size:size + len(word)] > named[:len(word)]
+                at = np.flatnonzero(wanted)
+                covered[text[at]] = True
+                needed = length[at] - size + 1 if own else np.ones(len(at), np.int64)
+                yield Windows(part, size, own, mix(template[at]), text[at], at, place[at], needed, word, kinds > 0)
+
+
+def _rows(id_column: str, wanted: np.ndarray | None = None, sizes: set[tuple[int, bool]] | None = None):
     """Arrow function from texts to their windows, only those in the filter ``wanted`` where given."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, template, text, at, place, word, slot in _windows(batch):
+            for w in _windows(batch, sizes):
+                kept = np.arange(len(w.at))
                 if wanted is not None:
-                    bit = (template >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-                    hit = (wanted[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
-                    template, text, at, place = template[hit], text[hit], at[hit], place[hit]
-                yield pa.record_batch({
-                    "template": pa.array(template.view(np.int64)), id_column: part.column(id_column).take(pa.array(text)),
-                    "place": pa.array(place),
-                    "slots": pa.array([word[a:a + WINDOW][slot[a:a + WINDOW]].view(np.int64) for a in at], pa.list_(pa.int64()))})
+                    bit = (w.template >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+                    kept = np.flatnonzero((wanted[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1)
+                out = {"template": pa.array(w.template[kept].view(np.int64)),
+                       id_column: w.part.column(id_column).take(pa.array(w.text[kept])), "place": pa.array(w.place[kept]),
+                       "slots": pa.array([w.word[a:a + w.size][w.slot[a:a + w.size]].view(np.int64) for a in w.at[kept]],
+                                         pa.list_(pa.int64()))}
+                if sizes is None:
+                    out |= {"size": pa.array(np.full(len(kept), w.size)), "own": pa.array(np.full(len(kept), w.own)),
+                            "needed": pa.array(w.needed[kept])}
+                yield pa.record_batch(out)
     return rows
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, n_windows``: documents that hold template windows of a benchmark item, verbatim or with consistent values."""
     items = stage(benchmark.select("item_id", "text").mapInArrow(
-        _rows("item_id", None), "template long, item_id long, place long, slots array<long>"), "benchmark-windows")
+        _rows("item_id"), "template long, item_id long, place long, slots array<long>, size long, own boolean, needed long"),
+        "benchmark-windows")
     bits = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
     # At most one number for each bit of the filter.
     places = items.select(F.shiftrightunsigned("template", 64 - FILTER_BITS).alias("place")).distinct().collect()
     for (place,) in places:
         bits[place >> 3] |= 1 << (place & 7)
+    sizes = {(size, own) for size, own in items.select("size", "own").distinct().collect()}
     shared = docs.sparkSession.sparkContext.broadcast(bits)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _rows("doc_id", shared.value)(batches)
+        return _rows("doc_id", shared.value, sizes)(batches)
 
     found = docs.select("doc_id", "text").mapInArrow(rows, "template long, doc_id long, place long, slots array<long>")
     pair = F.transform(F.arrays_zip(F.col("i.slots").alias("item"), F.col("d.slots").alias("doc")),
                        lambda s: F.struct(s["item"].alias("item"), s["doc"].alias("doc")))
     met = (found.alias("d").join(items.alias("i"), "template")
-           .select("doc_id", "item_id", (F.col("d.place") - F.col("i.place")).alias("shift"), F.col("i.place").alias("place"),
+           .select("doc_id", "item_id", "needed", (F.col("d.place") - F.col("i.place")).alias("shift"), F.col("i.place").alias("place"),
                    pair.alias("values"), (F.col("i.slots") == F.col("d.slots")).alias("verbatim")))
     # Neighbouring windows have the same distance to their rank.
-    rank = F.dense_rank().over(Window.partitionBy("doc_id", "item_id", "shift").orderBy("place"))
-    runs = (met.withColumn("run", F.col("place") - rank).groupBy("doc_id", "item_id", "shift", "run")
+    rank = F.dense_rank().over(Window.partitionBy("doc_id", "item_id", "needed", "shift").orderBy("place"))
+    runs = (met.withColumn("run", F.col("place") - rank).groupBy("doc_id", "item_id", "needed", "shift", "run")
             .agg(F.count_distinct("place").alias("all"), F.count_distinct(F.when(F.col("verbatim"), F.col("place"))).alias("verbatim"),
                  F.array_distinct(F.flatten(F.collect_set("values"))).alias("values")))
     one_each = F.size(F.array_distinct(F.transform("values", lambda v: v["item"]))) == F.size("values")
-    return (runs.select("doc_id", "item_id", F.when(one_each, F.col("all")).otherwise(F.col("verbatim")).alias("n"))
-            .where("n > 0").groupBy("doc_id", "item_id").agg(F.sum("n").alias("n_windows")))
+    return (runs.select("doc_id", "item_id", "needed", F.when(one_each, F.col("all")).otherwise(F.col("verbatim")).alias("n"))
+            .where("n >= needed").groupBy("doc_id", "item_id").agg(F.sum("n").alias("n_windows")))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

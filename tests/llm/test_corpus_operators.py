@@ -178,6 +178,15 @@ def test_leaks_in_any_capitals(spark):
     assert sorted(r.doc_id for r in decontamination.find_leaks(docs, items).collect()) == [0, 1, 2, 3]
 
 
+def test_leaks_of_short_items_and_lists(spark):
+    texts = ["Who wrote the novel War and Peace?", "Sort 9 4 7 1 8 2 6 3 5 12 11.", "Name 3 primes", "", "?!"]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    docs = documents(spark, [prose(2, 30) + ". " + texts[0] + " " + prose(3, 30), "who wrote the novel war and peace", texts[1],
+                             texts[1].replace("11", "13"), "so NAME 3 PRIMES now", "name 4 primes", "wrote the novel War and Peace", None])
+    found = decontamination.find_leaks(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 0), (1, 0), (2, 1), (4, 2)]
+
+
 def test_languages_on_unseen_text(spark):
     sounds = {"xx": "ba lo mi tu", "yy": "krz szt prn gvd"}
     texts, langs = [None, "123 !"], {}
