@@ -6,8 +6,11 @@ have equal names, and neighbouring windows mostly share theirs: a run of them is
 one row.  Runs whose name occurs once drop out through a filter of fixed size;
 the others meet by name, where every window is compared by its own fingerprint.
 
-Copies of a run inside one task are settled there, and two of them sent on at
-most, so a passage in very many documents does not gather in one place.
+Runs at the edge of a shared passage hold each document's own text too, so a passage
+in very many documents makes as many different runs of one name.  Names of more than
+``MANY_RUNS`` runs therefore do not meet in one task: their windows are counted by
+fingerprint, with partial counts, and the repeated ones joined back to their rows.
+Equal runs inside one task are settled there, and two of them sent on at most.
 
 Defined results: a null text counts as empty; texts shorter than a window keep
 all bytes; repeated rows repeat each other's text, so both lose it.
@@ -23,12 +26,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opslake.llm.repeats import repeat_filter
+from opslake.llm.staging import stage
 from opslake.llm.text_arrays import Spans, mix, slices
 
 WINDOW = 200
 NAME_BYTES = 72
 # Text and runs handled at once; every byte of text needs about a hundred bytes of arrays.
 TEXT_BYTES, RUNS_AT_ONCE = 1 << 19, 1 << 10
+# Runs of one name that may meet in one task, and bytes of runs compared at once.
+MANY_RUNS, COMPARED_BYTES = 1000, 1 << 23
+# The filter of names with more runs has a fixed size; a name let through in error is counted the other way, with the same result.
+MANY_BITS = 24
 
 
 def _sliding_least(x: np.ndarray, size: int) -> np.ndarray:
@@ -71,6 +79,96 @@ def _repeats_inside(spans: Spans, name: np.ndarray, start: np.ndarray, end: np.n
     return np.add.reduceat(spans.of(at, at + NAME_BYTES) == np.repeat(name, sizes), first, dtype=np.int64) > 1
 
 
+def _place(name: np.ndarray) -> np.ndarray:
+    """The bit of a name in the filter of frequent names."""
+    return (mix(name) >> np.uint64(64 - MANY_BITS)).astype(np.int64)
+
+
+def _window_prints(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fingerprints of all windows of the runs' bytes, the run each lies in, and its place there."""
+    found, of, at = [], [], []
+    for k in range(0, len(texts), 4096):
+        part = [x.as_py() for x in texts.slice(k, 4096)]
+        sizes = np.array([len(x) for x in part])
+        first, windows = np.cumsum(sizes) - sizes, sizes - WINDOW + 1
+        own = np.repeat(np.arange(len(part)), windows)
+        place = np.arange(len(own)) - (np.cumsum(windows) - windows)[own]
+        begin = first[own] + place
+        found.append(Spans(np.frombuffer(b"".join(part), np.uint8)).of(begin, begin + WINDOW))
+        of.append(own + k)
+        at.append(place)
+    return np.concatenate(found), np.concatenate(of), np.concatenate(at)
+
+
+def _ranges(table: pa.Table, of: np.ndarray, at: np.ndarray) -> pa.Table:
+    """``row, start, end`` of repeated windows, given in order; neighbours in a run make one range."""
+    new = np.append(True, (np.diff(at) != 1) | (np.diff(of) > 0))[:len(of)]
+    lead, last = np.flatnonzero(new), np.flatnonzero(np.append(new[1:], True)[:len(of)])
+    base = table["start"].to_numpy()[of[lead]]
+    out = pa.table({"row": table["row"].take(pa.array(of[lead])), "start": pa.array(base + at[lead]),
+                    "end": pa.array(base + at[last] + WINDOW)})
+    return out.filter(out["row"].is_valid()).combine_chunks()
+
+
+def _repeated(found: np.ndarray) -> np.ndarray:
+    order = np.argsort(found)
+    same = found[order[1:]] == found[order[:-1]]
+    repeated = np.zeros(len(found), bool)
+    repeated[order[1:][same]] = repeated[order[:-1][same]] = True
+    return repeated
+
+
+def _compare(table: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Ranges of the windows that occur twice in runs which are all here."""
+    yield from table.filter(table["bytes"].is_null()).select(["row", "start", "end"]).to_batches()
+    table = table.filter(table["bytes"].is_valid()).combine_chunks()
+    if table.num_rows:
+        found, of, at = _window_prints(pa.concat_arrays(table["bytes"].chunks))
+        hit = _repeated(found)
+        yield from _ranges(table, of[hit], at[hit]).to_batches()
+
+
+def _count_windows(runs: DataFrame) -> DataFrame:
+    """``row, start, end`` of repeated windows in runs of frequent names, wherever the runs are."""
+    def prints(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        if batch.num_rows:
+            yield _window_prints(batch.column("bytes"))[0]
+
+    settled, runs = runs.where("bytes is null").select("row", "start", "end"), runs.where("bytes is not null")
+    n = runs.agg(F.sum(F.octet_length("bytes") - (WINDOW - 1))).first()[0]
+    if not n:
+        return settled
+    shared = runs.sparkSession.sparkContext.broadcast(repeat_filter(runs, prints, n))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            table = pa.Table.from_batches([batch])
+            found, of, at = _window_prints(batch.column("bytes"))
+            hit = shared.value.might_repeat(found)
+            found, of, at = found[hit], of[hit], at[hit]
+            # Windows met twice here are settled; one row tells the others of them.
+            twice = _repeated(found)
+            for b in _ranges(table, of[twice], at[twice]).to_batches():
+                nothing = pa.nulls(b.num_rows, pa.int64())
+                yield pa.record_batch([nothing, nothing, *b.columns], ["print", "copies", "row", "start", "end"])
+            known, once = np.unique(found[twice]), ~twice
+            start = table["start"].to_numpy()[of[once]] + at[once]
+            row = pa.concat_arrays([*table["row"].take(pa.array(of[once])).chunks, pa.nulls(len(known), pa.int64())])
+            start = np.append(start, np.zeros(len(known), np.int64))
+            yield pa.record_batch({
+                "print": pa.array(np.append(found[once], known).view(np.int64)),
+                "copies": pa.array(np.repeat([1, 2], [once.sum(), len(known)])),
+                "row": row, "start": pa.array(start), "end": pa.array(start + WINDOW)})
+
+    windows = stage(runs.mapInArrow(send, "print long, copies long, row long, start long, end long"), "passage-windows")
+    again = stage(windows.where("print is not null").groupBy("print").agg(F.sum("copies").alias("copies"))
+                  .where("copies > 1").select("print"), "repeated-windows")
+    return (settled.unionByName(windows.where("print is null").select("row", "start", "end"))
+            .unionByName(windows.where("row is not null").join(again, "print").select("row", "start", "end")))
+
+
 def repeated_bytes(docs: DataFrame) -> DataFrame:
     """``row, start, end``: byte ranges covered by repeated windows; ``row`` is :func:`row_key`."""
     text = docs.select(row_key(), "text")
@@ -86,11 +184,26 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
     size = text.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shared = docs.sparkSession.sparkContext.broadcast(repeat_filter(text, names, size // 60))
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, _, _, name, _, _, _ in _runs(batch):
+                found, n = np.unique(name[shared.value.might_repeat(mix(name))], return_counts=True)
+                yield pa.record_batch({"place": pa.array(_place(found)), "name": pa.array(found.view(np.int64)), "n": pa.array(n)})
+
+    places = (text.mapInArrow(count, "place long, name long, n long").groupBy("name", "place").agg(F.sum("n").alias("n"))
+              .where(F.col("n") > MANY_RUNS).select("place").distinct().collect())
+    bits = np.zeros(1 << (MANY_BITS - 3), np.uint8)
+    for (place,) in places:
+        bits[place >> 3] |= 1 << (place & 7)
+    frequent = docs.sparkSession.sparkContext.broadcast(bits)
+
+    def send(batches: Iterator[pa.RecordBatch], many: bool) -> Iterator[pa.RecordBatch]:
         met: dict[int, int] = {}
         for batch in batches:
             for part, data, offsets, spans, name, start, end, of in _runs(batch):
-                again = np.flatnonzero(shared.value.might_repeat(mix(name)))
+                place = _place(name)
+                often = (frequent.value[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+                again = np.flatnonzero(shared.value.might_repeat(mix(name)) & (often == many))
                 rows, whole = part.column("row"), spans.of(start[again], end[again] + WINDOW - 1)
                 out: dict[str, list] = {"name": [], "row": [], "start": [], "end": [], "bytes": []}
                 for i, key in zip(again.tolist(), whole.tolist()):
@@ -107,49 +220,27 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
                 yield pa.record_batch([pa.array(v, pa.binary() if k == "bytes" else pa.int64()) for k, v in out.items()], list(out))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [b for b in batches if b.num_rows]
-        if not held:
-            return
-        table = pa.Table.from_batches(held).combine_chunks()
-        settled = table.filter(table["bytes"].is_null())
-        yield from settled.select(["row", "start", "end"]).to_batches()
-        table = table.filter(table["bytes"].is_valid())
-        if not table.num_rows:
-            return
-        # Fingerprints of all windows; the table's rows are joined to one long string per batch.
-        found, of, at = [], [], []
-        texts = table["bytes"].combine_chunks()
-        texts = texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts
-        step = 4096
-        for k in range(0, len(texts), step):
-            part = [x.as_py() for x in texts.slice(k, step)]
-            sizes = np.array([len(x) for x in part])
-            first, windows = np.cumsum(sizes) - sizes, sizes - WINDOW + 1
-            own = np.repeat(np.arange(len(part)), windows)
-            place = np.arange(len(own)) - (np.cumsum(windows) - windows)[own]
-            begin = first[own] + place
-            found.append(Spans(np.frombuffer(b"".join(part), np.uint8)).of(begin, begin + WINDOW))
-            of.append(own + k)
-            at.append(place)
-        found, of, at = map(np.concatenate, (found, of, at))
-        order = np.argsort(found)
-        same = found[order[1:]] == found[order[:-1]]
-        repeated = np.zeros(len(found), bool)
-        repeated[order[1:][same]] = repeated[order[:-1][same]] = True
-        # Neighbouring repeated windows of a row cover one range.
-        hit = np.flatnonzero(repeated)
-        if not len(hit):
-            return
-        new = np.append(True, (np.diff(hit) > 1) | (np.diff(of[hit]) > 0))
-        last = hit[np.append(np.flatnonzero(new)[1:] - 1, len(hit) - 1)]
-        lead = hit[new]
-        base = table["start"].to_numpy()[of[lead]]
-        out = pa.table({"row": table["row"].take(pa.array(of[lead])), "start": pa.array(base + at[lead]),
-                        "end": pa.array(base + at[last] + WINDOW)})
-        yield from out.filter(out["row"].is_valid()).combine_chunks().to_batches()
-
-    runs = text.mapInArrow(send, "name long, row long, start long, end long, bytes binary")
-    return runs.repartition("name").mapInArrow(compare, "row long, start long, end long")
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += batch.nbytes
+            if size >= COMPARED_BYTES:
+                # The runs are sorted by name; the last name may go on.
+                table = pa.Table.from_batches(held).combine_chunks()
+                names = table["name"].to_numpy()
+                whole = int(np.searchsorted(names, names[-1]))
+                yield from _compare(table.slice(0, whole))
+                held = table.slice(whole).to_batches()
+                size = sum(b.nbytes for b in held)
+        if held:
+            yield from _compare(pa.Table.from_batches(held))
+
+    runs = "name long, row long, start long, end long, bytes binary"
+    few = (text.mapInArrow(lambda batches: send(batches, False), runs).repartition("name").sortWithinPartitions("name")
+           .mapInArrow(compare, "row long, start long, end long"))
+    if not places:
+        return few
+    return few.unionByName(_count_windows(stage(text.mapInArrow(lambda batches: send(batches, True), runs), "frequent-runs")))
 
 
 def row_key():

@@ -77,7 +77,9 @@ def test_near_copies_match_all_pairs(spark):
     assert found == {i: (len(s), lowest[i]) for i, s in enumerate(sets)}
 
 
-def test_repeated_passages_match_every_window(spark):
+@pytest.mark.parametrize("many", [repeated_passages.MANY_RUNS, 3, 0])
+def test_repeated_passages_match_every_window(spark, monkeypatch, many):
+    monkeypatch.setattr(repeated_passages, "MANY_RUNS", many)
     shared = prose(9, 60)
     texts = [*ODD, prose(10, 80) + shared, shared[:240] + prose(11, 90), "ab" * 150, "é" * 99 + shared]
     data = [(t or "").encode() for t in texts]
@@ -96,6 +98,17 @@ def test_repeated_passages_match_every_window(spark):
     assert {r[0]: (*r[1:4], bytes(r[4])) for r in found} == want
 
 
+def test_frequent_passage_does_not_gather_in_one_task(spark, monkeypatch):
+    met = []
+    monkeypatch.setattr(repeated_passages, "MANY_RUNS", 20)
+    count = repeated_passages._count_windows
+    monkeypatch.setattr(repeated_passages, "_count_windows", lambda runs: met.append(runs.where("bytes is not null").count()) or count(runs))
+    shared = prose(9, 60)[:230]
+    docs = documents(spark, [prose(100 + k, 60) + shared + prose(500 + k, 60) for k in range(100)])
+    assert {r.n_removed for r in repeated_passages.remove_repeated(docs).collect()} <= set(range(230, 236))
+    assert met and met[0] >= 100
+
+
 def test_token_files_give_back_every_id(spark):
     shards = token_store.write_tokens(documents(spark, ODD), read_tokenizer(tokenizer_path("byte_bpe_50k.json")))
     before = 0
