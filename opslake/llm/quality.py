@@ -149,5 +149,7 @@ def with_quality(docs: DataFrame, model: RuleModel, name: str = "score") -> Data
 
 def keep_good(docs: DataFrame, model: RuleModel) -> DataFrame:
     """The documents that the model does not reject, all columns unchanged."""
-    score = free_name(docs, "quality_score")
-    return with_quality(docs, model, score).where(F.col(score) >= GOOD_FROM).drop(score)
+    stats = statistics(F.col("text"))
+    # A function's argument is computed once; a plain filter would repeat the statistics in every rule.
+    bound = F.array(F.struct(*[c.alias(n) for n, c in stats.items()]))
+    return docs.where(F.transform(bound, lambda s: model.score({n: s[n] for n in stats}))[0] >= GOOD_FROM)

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslake.llm import decontamination, exact_copies, language, near_copies, packing, quality, repeated_passages, token_store, toxicity
+from opslake.llm import (context_tree, decontamination, exact_copies, filter_audit, language, near_copies, packing, quality,
+                         repeated_passages, token_store, toxicity)
 from opslake.llm.samples import fold
 from opslake.llm.tokens import read_tokenizer
 
@@ -75,3 +76,14 @@ def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document when strings of 200 bytes that occur elsewhere are removed."""
     cut = repeated_passages.remove_repeated(_table(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove, alone and in every order, per source."""
+    return filter_audit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model scores of every document; a fifth of the documents is kept out of learning."""
+    scores = context_tree.score_texts(_table(spark, folder, "documents"), fold(F.col("doc_id"), 5) != 1)
+    return scores.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
