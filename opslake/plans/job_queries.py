@@ -16,6 +16,7 @@ from ..operators.silver import silver_enrich
 from ..operators.tagging import checked_broadcast, quarantined_rows, valid_rows
 from ..session import new_work_dir
 from ..sources.audit import read_runs
+from ..sources.buckets import ROWS_PER_BUCKET
 from ..sources.quarantine import overwrite_quarantine, read_batch_quarantine, write_batch_quarantines
 from ..sources.snapshots import PublishError
 from . import incremental, jobs
@@ -150,9 +151,10 @@ def _landing(inp: Inputs) -> incremental.LandedLines:
     return incremental.LandedLines(inp.table("batch_lines"), inp.table("landing_files"), inp.fields)
 
 
-def _incremental_lake(spark, folder, label):
+def _incremental_lake(spark, folder, label, rows_per_bucket=ROWS_PER_BUCKET):
+    """A lake whose bucketed Bronze is bronze_current, with its ledger of applied batches."""
     inp = Inputs(spark, folder)
-    lake = _lake(spark, label)
+    lake = jobs.Lake(spark, new_work_dir(spark, label), rows_per_bucket)
     lake.bronze.adopt(inp.bronze(), inp.table("applied_batches"))
     return inp, lake
 
@@ -168,6 +170,17 @@ def incremental_batch(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def bronze_bucket_upsert(spark: SparkSession, folder: str, rows_per_bucket: int = 20) -> DataFrame:
+    """Bronze after the next pending landed file, with each row's bucket and whether that was rewritten.
+
+    Buckets are small here, so that one batch leaves most of them untouched.
+    """
+    inp, lake = _incremental_lake(spark, folder, "bucket-upsert", rows_per_bucket)
+    before = lake.bronze.current()["version_id"]
+    incremental.process_next(lake, _landing(inp), inp.rules)
+    return lake.bronze.read_rows().select(*inp.bronze().columns, "bucket", (F.col("version_id") != before).alias("rewritten"))
+
+
 def quarantine_by_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Per-batch quarantine of every landed file to apply, read back from its folders.
 

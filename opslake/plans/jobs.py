@@ -20,6 +20,7 @@ from ..operators import gold
 from ..operators.silver import silver_enrich
 from ..operators.tagging import quarantined_rows, repeated_keys, tag_violations, valid_rows
 from ..sources.audit import RunRecord
+from ..sources.buckets import BucketedDataset
 from ..sources.contract import ContractField
 from ..sources.quarantine import overwrite_quarantine
 from ..sources.snapshots import VersionedDataset
@@ -32,14 +33,20 @@ STAGES = ("bronze", "silver", "gold_summary", "gold_resolution")
 
 @dataclass
 class Lake:
-    """The datasets of one deployment below a root folder on shared storage."""
+    """The datasets of one deployment below a root folder on shared storage.
+
+    With ``rows_per_bucket``, Bronze is stored in key buckets of about that size, and a
+    batch rewrites only the buckets it touches; else every version is a whole snapshot.
+    """
 
     spark: SparkSession
     root: str
+    rows_per_bucket: int | None = None
 
     def __post_init__(self):
         self.root = self.root.rstrip("/")
-        self.bronze = VersionedDataset(self.spark, f"{self.root}/bronze")
+        self.bronze = (VersionedDataset(self.spark, f"{self.root}/bronze") if self.rows_per_bucket is None
+                       else BucketedDataset(self.spark, f"{self.root}/bronze", KEY, self.rows_per_bucket))
         self.silver = VersionedDataset(self.spark, f"{self.root}/silver")
         self.gold_summary = VersionedDataset(self.spark, f"{self.root}/gold/incident_summary")
         self.gold_resolution = VersionedDataset(self.spark, f"{self.root}/gold/resolution_performance")

@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql import types as T
 
+from ..operators.merge import upsert_by_key
 from . import storage
 
 COMMIT_SCHEMA = T.StructType([
@@ -105,6 +106,16 @@ class VersionedDataset:
             raise PublishError(f"write of version {version_id} failed: {exc}") from exc
         return Candidate(version_id, path, int(obs.get["rows"]))
 
+    def upsert_candidate(self, incoming: DataFrame, key: str, keys_known_unique: bool = False) -> Candidate:
+        """Write the current snapshot with the rows of ``incoming`` in place of those of the same key.
+
+        ``incoming`` may name each row's ``batch_id``, which this layout does not keep.
+        """
+        incoming = incoming.drop("batch_id")
+        if self.has_version():
+            incoming = upsert_by_key(self.read_current(), incoming, key, keys_known_unique=keys_known_unique)
+        return self.write_candidate(incoming)
+
     def _write(self, df: DataFrame, path: str) -> None:
         df.write.mode("errorifexists").parquet(path)
 
@@ -148,13 +159,16 @@ class VersionedDataset:
         now = _dt.datetime.now(_dt.timezone.utc)
         rows = [(first + i, candidate.version_id, b, candidate.row_count, now) for i, b in enumerate(ids)]
         try:
-            self._append_commit(self.spark.createDataFrame(rows, COMMIT_SCHEMA))
+            self._append_commit(self._commit_table(rows))
         except Exception as exc:
             self._last_commit = None
             raise PublishError(f"commit of version {candidate.version_id} failed: {exc}") from exc
         self._last_commit = dict(zip(COMMIT_SCHEMA.fieldNames(), rows[-1]))
         return rows[-1][0]
 
+    def _commit_table(self, rows: list[tuple]) -> DataFrame:
+        return self.spark.createDataFrame(rows, COMMIT_SCHEMA)
+
     def _append_commit(self, commit_row: DataFrame) -> None:
         commit_row.coalesce(1).write.mode("append").parquet(self.commits_path)
 
