@@ -1,8 +1,8 @@
 """Landed batch files: safe ids, replay decisions and the landing-history rebuild.
 
-The landing and ledger tables hold one row per file, so they are small next to
-the data; ordering them (a window without partitions) is cheap.  The rebuild
-never loops over files on the driver: the last valid row of every key is one
+The landing and ledger tables hold one row per file.  Files are numbered inside
+the minute they landed in, and the counts of earlier minutes are added, so no task
+orders all of them.  The rebuild never loops over files on the driver: the last valid row of every key is one
 ``max_by`` aggregate with a partial phase, which a hot key cannot overload.
 """
 
@@ -26,6 +26,18 @@ def _per_file(df: DataFrame) -> DataFrame:
 APPLY, SKIPPED, REJECTED = "apply", "skipped", "rejected"
 
 
+def _in_landing_order(files: DataFrame) -> DataFrame:
+    """``files`` with ``apply_order``: 1, 2, ... by ``(landed_at, file_name)``."""
+    files = files.withColumn("__minute", F.floor(F.unix_seconds(F.col("landed_at").cast("timestamp")) / 60))
+    before = Window.orderBy("__minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = files.groupBy("__minute").agg(F.count(F.lit(1)).alias("__files")).select(
+        F.col("__minute").alias("__m"), F.coalesce(F.sum("__files").over(before), F.lit(0)).alias("__before"))
+    place = F.row_number().over(Window.partitionBy("__minute").orderBy("landed_at", "file_name"))
+    return (files.withColumn("__place", place).join(minutes, F.col("__minute").eqNullSafe(F.col("__m")))
+            .withColumn("apply_order", (F.col("__before") + F.col("__place")).cast("bigint"))
+            .drop("__minute", "__m", "__before", "__place"))
+
+
 def batch_id_validation(landing: DataFrame) -> DataFrame:
     """``file_name, batch_id, is_safe`` for every landed file."""
     return landing.select("file_name", batch_id_of("file_name").alias("batch_id"),
@@ -46,12 +58,9 @@ def replay_plan(landing: DataFrame, ledger: DataFrame) -> DataFrame:
               .when(F.col("__applied").isNotNull(), F.lit(SKIPPED))
               .otherwise(F.lit(APPLY)))
     decided = joined.select("file_name", "batch_id", "landed_at", action.alias("action"))
-    order = Window.partitionBy("action").orderBy("landed_at", "file_name")
-    return decided.select(
-        "batch_id", "landed_at", "action",
-        F.when(F.col("action") == APPLY, F.row_number().over(order)).cast("bigint").alias("apply_order"),
-        "file_name",
-    )
+    columns = ["batch_id", "landed_at", "action", "apply_order", "file_name"]
+    others = decided.where(F.col("action") != APPLY).withColumn("apply_order", F.lit(None).cast("bigint"))
+    return _in_landing_order(decided.where(F.col("action") == APPLY)).select(*columns).unionByName(others.select(*columns))
 
 
 def next_pending_file(landing: DataFrame, ledger: DataFrame) -> dict | None:
@@ -72,8 +81,7 @@ def ordered_safe_files(landing: DataFrame) -> DataFrame:
     """Safe landed files numbered 1, 2, ... by ``(landed_at, file_name)``, ledger ignored."""
     files = landing.select("file_name", "landed_at", batch_id_of("file_name").alias("batch_id"))
     safe = files.where(is_safe_batch_id("batch_id"))
-    return safe.withColumn("apply_order",
-                           F.row_number().over(Window.orderBy("landed_at", "file_name")).cast("bigint"))
+    return _in_landing_order(safe)
 
 
 def tag_batches(records: DataFrame, rules: list[QualityRule], key: str = "incident_id",
@@ -117,3 +125,25 @@ def batch_sizes(tagged: DataFrame, order: DataFrame, key: str = "incident_id") -
                    .alias("quarantined_records"),
                    F.sum(F.coalesce("__new", F.lit(0))).over(running).cast("bigint").alias("snapshot_records")))
     return out
+
+
+def open_cases(tagged: DataFrame, order: DataFrame, rules: list[QualityRule], key: str = "incident_id") -> DataFrame:
+    """Keys whose latest record was rejected and that no later batch repaired.
+
+    Records are first summed up per key and batch, so that a key with very many of them
+    is one row per batch when its history is put in order.  ``rejected_records`` and
+    ``quality_issues`` cover the batches since the key was last valid, or all if it never was.
+    """
+    broken, sound = F.size(ISSUES) > 0, F.size(ISSUES) == 0
+    ordered = tagged.where(F.col(key).isNotNull()).join(_per_file(order.select("batch_id", "apply_order")), "batch_id")
+    per_batch = ordered.groupBy(key, "batch_id", "apply_order").agg(
+        F.count_if(broken).alias("rejected"), F.count_if(sound).alias("valid"), F.collect_set(ISSUES).alias("issues"))
+    since = Window.partitionBy(key).orderBy(F.desc("apply_order"))
+    history = per_batch.withColumn("repaired", F.sum("valid").over(since)).withColumn(
+        "was_valid", F.sum("valid").over(Window.partitionBy(key)) > 0)
+    found = F.flatten(F.flatten(F.collect_list("issues")))
+    ids = [r.rule_id for r in rules if not r.is_unique] + [r.rule_id for r in rules if r.is_unique]
+    return (history.where((F.col("repaired") == 0) & (F.col("rejected") > 0)).groupBy(key)
+            .agg(F.max_by("batch_id", "apply_order").alias("last_batch_id"), F.sum("rejected").alias("rejected_records"),
+                 F.array_intersect(F.array(*[F.lit(i) for i in ids]), found).alias(ISSUES),
+                 F.bool_or("was_valid").alias("stale_in_bronze")))

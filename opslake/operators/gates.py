@@ -112,12 +112,10 @@ def _grain_repeats(df: DataFrame, grain) -> DataFrame:
 def silver_gate_report(silver: DataFrame, bronze: DataFrame, gates=SILVER_GATES) -> DataFrame:
     """The five Silver gates, evaluated on ``silver`` against the ``bronze`` it came from."""
     missing = len(missing_columns(silver, SILVER_COLUMNS))
-    row_gates = {"gate_durations": duration_violation, "gate_derived_fields": derived_field_violation,
-                 "gate_lifecycle": lifecycle_violation}
-    wanted_rows = [g for g in gates if g in row_gates]
+    wanted_rows = [g for g in gates if g in ROW_GATES]
     if missing and wanted_rows:
         raise GateFailed([Row(gate="gate_silver_columns", violations=missing, passed=False)])
-    marks = [F.lit(True).alias(_SRC)] + [row_gates[g]().alias(g) for g in wanted_rows]
+    marks = [F.lit(True).alias(_SRC)] + [ROW_GATES[g]().alias(g) for g in wanted_rows]
     parts = silver.select(*marks)
     if "gate_row_count" in gates:
         parts = parts.unionByName(
@@ -137,6 +135,16 @@ def silver_gate_report(silver: DataFrame, bronze: DataFrame, gates=SILVER_GATES)
     return _rows(agg, entries)
 
 
+ROW_GATES = {"gate_durations": duration_violation, "gate_derived_fields": derived_field_violation,
+             "gate_lifecycle": lifecycle_violation}
+
+
+def blocking_rows(silver: DataFrame) -> DataFrame:
+    """The rows of ``silver`` that a row-wise gate counts as violations, with ``failed_gates`` in gate order."""
+    failed = F.array_compact(F.array(*[F.when(violation(), F.lit(gate)) for gate, violation in ROW_GATES.items()]))
+    return silver.withColumn("failed_gates", failed).where(F.size("failed_gates") > 0)
+
+
 def _eligible() -> Column:
     return (F.col("status") == STATUS_RESOLVED) & F.col("resolved_at").isNotNull()
 

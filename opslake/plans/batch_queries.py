@@ -147,3 +147,10 @@ def batch_snapshot_sizes(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
     tagged, order = _history(inp)
     return batches.batch_sizes(tagged, order)
+
+
+def quarantine_open_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents whose latest landed record was rejected and that no later file repaired."""
+    inp = Inputs(spark, folder)
+    tagged, order = _history(inp)
+    return batches.open_cases(tagged, order, inp.rules)

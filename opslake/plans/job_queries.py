@@ -12,16 +12,20 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from ..operators import batches
+from ..operators.gates import blocking_rows
 from ..operators.silver import silver_enrich
 from ..operators.tagging import checked_broadcast, quarantined_rows, valid_rows
 from ..session import new_work_dir
-from ..sources.audit import read_runs
+from ..sources.audit import read_batches, read_runs
 from ..sources.buckets import ROWS_PER_BUCKET
 from ..sources.quarantine import overwrite_quarantine, read_batch_quarantine, write_batch_quarantines
 from ..sources.snapshots import PublishError
-from . import incremental, jobs
+from . import gold_refresh, incremental, jobs
 from .inputs import Inputs
 
+# Landed files applied per Bronze version where only the final snapshot matters.
+FILES_PER_VERSION = 1000
+
 
 def _lake(spark: SparkSession, label: str) -> jobs.Lake:
     return jobs.Lake(spark, new_work_dir(spark, label))
@@ -181,6 +185,43 @@ def bronze_bucket_upsert(spark: SparkSession, folder: str, rows_per_bucket: int
     return lake.bronze.read_rows().select(*inp.bronze().columns, "bucket", (F.col("version_id") != before).alias("rewritten"))
 
 
+def batch_run_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The audit record of every landed file, submitted one after another: processed, skipped or failed."""
+    inp, lake = _incremental_lake(spark, folder, "batch-audit")
+    incremental.process_landing(lake, _landing(inp), inp.rules)
+    return read_batches(spark, lake.batch_audit_path).drop("recorded_at")
+
+
+def _with_pending_batches(spark, folder, label):
+    """A lake with all pending files applied as one version, and the commit number before them."""
+    inp, lake = _incremental_lake(spark, folder, label)
+    before = lake.bronze.current()["seq"]
+    incremental.process_pending(lake, _landing(inp), inp.rules, group_size=FILES_PER_VERSION)
+    return lake, before
+
+
+def bronze_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The incidents that the pending files inserted or updated in Bronze, and in which columns."""
+    return gold_refresh.bronze_changes(*_with_pending_batches(spark, folder, "bronze-changes"))
+
+
+def silver_blockers(spark: SparkSession, folder: str) -> DataFrame:
+    """The Bronze rows that keep Silver from being published once all pending files are in."""
+    lake, _ = _with_pending_batches(spark, folder, "silver-blockers")
+    return blocking_rows(silver_enrich(lake.bronze.read_rows())).select("incident_id", "batch_id", "failed_gates")
+
+
+def gold_refresh_by_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Resolution statistics after the pending files, with the groups that these touched."""
+    inp, lake = _incremental_lake(spark, folder, "gold-by-change")
+    silver = silver_enrich(lake.bronze.read_current())
+    lake.gold_summary.publish(jobs.gold.incident_summary(silver))
+    lake.gold_resolution.publish(jobs.gold.resolution_performance(silver))
+    before = lake.bronze.current()["seq"]
+    incremental.process_pending(lake, _landing(inp), inp.rules, group_size=FILES_PER_VERSION)
+    return gold_refresh.refresh_gold(lake, before)["resolution_performance"]
+
+
 def quarantine_by_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Per-batch quarantine of every landed file to apply, read back from its folders.
 

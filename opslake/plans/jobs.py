@@ -54,6 +54,7 @@ class Lake:
         self.quarantine_path = f"{self.root}/quarantine/full_load"
         self.batch_quarantine_root = f"{self.root}/quarantine/batches"
         self.audit_path = f"{self.root}/_runs"
+        self.batch_audit_path = f"{self.root}/_batches"
 
 
 @dataclass
@@ -96,7 +97,7 @@ def job_bronze(lake: Lake, extract: DataFrame, rules: list[QualityRule],
                        invalid_records=invalid)
 
 
-def _gated_publish(lake: Lake, run: RunRecord, target: VersionedDataset, candidate_df: DataFrame,
+def publish_gated(lake: Lake, run: RunRecord, target: VersionedDataset, candidate_df: DataFrame,
                    report_of) -> tuple[int, str]:
     cand = target.write_candidate(candidate_df)
     written = lake.spark.read.parquet(cand.path)
@@ -119,7 +120,7 @@ def job_silver(lake: Lake) -> StageResult:
         bronze = lake.bronze.read_current()
         n_in = bronze.count()
         run.counts(n_in)
-        n_out, path = _gated_publish(lake, run, lake.silver, silver_enrich(bronze),
+        n_out, path = publish_gated(lake, run, lake.silver, silver_enrich(bronze),
                                      lambda written: G.silver_gate_report(written, bronze))
         run.counts(n_in, n_out)
     return StageResult("silver", "SUCCESS", n_in, n_out, True, path)
@@ -130,7 +131,7 @@ def _gold_job(lake: Lake, name: str, target: VersionedDataset, build, report, gr
         silver = lake.silver.read_current()
         n_in = silver.count()
         run.counts(n_in)
-        n_out, path = _gated_publish(lake, run, target, build(silver),
+        n_out, path = publish_gated(lake, run, target, build(silver),
                                      lambda written: report(written, silver))
         run.counts(n_in, n_out)
         preview = gold.top_rows(lake.spark.read.parquet(path), grain, 10).collect()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..functions import lifecycle as L
 from ..incidents import RESOLUTION_GRAIN, SUMMARY_GRAIN
 from ..operators import gates as G
-from ..operators import gold, silver
+from ..operators import backlog, gold, silver
 from .inputs import Inputs
 from .quality_queries import TAGGED_EXTRACT_SQL
 
@@ -317,3 +317,8 @@ def gold_gate_report(spark: SparkSession, folder: str) -> DataFrame:
     """All eight Gold gates, each table checked in one pass."""
     s = Inputs(spark, folder).unvalidated_silver()
     return G.gold_gate_report(gold.incident_summary(s), gold.resolution_performance(s), s)
+
+
+def daily_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents opened, resolved and left open per day and service, and the most open at once."""
+    return backlog.daily_backlog(Inputs(spark, folder).valid_silver())

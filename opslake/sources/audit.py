@@ -3,6 +3,9 @@
 A run is recorded as SUCCESS or FAILED with its input and output counts, gate
 outcome, published version and error (``Type: message``).  Failing to write the
 audit row never hides the job's own error.
+
+Batches have a table of their own: one row per submission, also for those that were
+skipped or refused.
 """
 
 from __future__ import annotations
@@ -29,6 +32,18 @@ RUN_SCHEMA = T.StructType([
     T.StructField("error_message", T.StringType(), True),
 ])
 
+BATCH_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.StringType(), False),
+    T.StructField("status", T.StringType(), False),
+    T.StructField("reason", T.StringType(), True),
+    T.StructField("input_records", T.LongType(), True),
+    T.StructField("valid_records", T.LongType(), True),
+    T.StructField("quarantined_records", T.LongType(), True),
+    T.StructField("published_records", T.LongType(), True),
+    T.StructField("error_message", T.StringType(), True),
+    T.StructField("recorded_at", T.TimestampType(), False),
+])
+
 _log = logging.getLogger(__name__)
 
 
@@ -91,3 +106,19 @@ def read_runs(spark: SparkSession, audit_path: str) -> DataFrame:
     if not storage.exists(spark, audit_path):
         return spark.createDataFrame([], RUN_SCHEMA)
     return spark.read.schema(RUN_SCHEMA).parquet(audit_path)
+
+
+def record_batches(spark: SparkSession, path: str, records: list[dict]) -> None:
+    """Append one record per submitted batch.  A record that can't be written is only warned about: the batch stands."""
+    now = _now()
+    rows = [tuple(now if f.name == "recorded_at" else r.get(f.name) for f in BATCH_SCHEMA.fields) for r in records]
+    try:
+        spark.createDataFrame(rows, BATCH_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+    except Exception:
+        _log.warning("could not record the batches %s", [r["batch_id"] for r in records], exc_info=True)
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    if not storage.exists(spark, path):
+        return spark.createDataFrame([], BATCH_SCHEMA)
+    return spark.read.schema(BATCH_SCHEMA).parquet(path)
