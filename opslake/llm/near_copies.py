@@ -42,6 +42,9 @@ SMALL, SMALL_DEALS = 64, 4
 # 64-bit words of the parity bits that tell most dissimilar pairs apart without their sets.
 PARITY_WORDS = 16
 
+# A text's shingles are dealt out up to eight times, so fewer texts are handled at once than elsewhere.
+BYTES_AT_ONCE = 1 << 19
+
 _SALT = np.uint64(0x2545F4914F6CDD1D)
 
 
@@ -60,7 +63,7 @@ BANDS = _bands()
 
 def shingles(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Slices with the sorted distinct shingle fingerprints of each text, and where each text's begin."""
-    for part, data, offsets in slices(batch):
+    for part, data, offsets in slices(batch, size=BYTES_AT_ONCE):
         data = lower_ascii(data)
         starts, ends, first = words(data, offsets, NOT_SPACE)
         word = Spans(data).of(starts, ends)

@@ -79,15 +79,17 @@ def _closing_ids(vocabulary: dict[str, int]) -> np.ndarray:
     return out
 
 
-def pack(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_IDS, spaces: bool = False) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_IDS, spaces: bool = False,
+         names_as_text: bool = False) -> DataFrame:
     """Sequences of at most ``length`` ids with the pieces of documents that they hold.
 
-    ``ids`` are little-endian unsigned 32-bit integers without the padding.
+    ``ids`` are little-endian unsigned 32-bit integers without the padding.  With
+    ``names_as_text``, names of special tokens inside texts don't become these tokens.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = encoder(shared.value, spaces)
+        own = encoder(shared.value, spaces, names_as_text)
         closing = _closing_ids(own.tokenizer.get_vocab())
         number = TaskContext.get().partitionId() << 40
         # The stream not yet packed: ids, and per document id, ids before it here (negative if it began earlier), size.

@@ -97,16 +97,17 @@ def compress(ids: np.ndarray, end_id: int = END_ID) -> tuple[Grammar, np.ndarray
     return grammar, symbols
 
 
-def write_tokens(docs: DataFrame, tokenizer: str, spaces: bool = True, end_id: int = END_ID) -> DataFrame:
+def write_tokens(docs: DataFrame, tokenizer: str, spaces: bool = True, end_id: int = END_ID, names_as_text: bool = False) -> DataFrame:
     """Write the shards of all documents and return them as read back.
 
-    ``tokenizer`` is the JSON text of a tokenizer.  ``part`` and ``first`` place
+    ``tokenizer`` is the JSON text of a tokenizer; ``names_as_text`` keeps names of special
+    tokens inside texts from becoming these tokens.  ``part`` and ``first`` place
     a shard: the ids before it in its part, and parts follow each other.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(shared.value, spaces).encode
+        encode = encoder(shared.value, spaces, names_as_text).encode
         part, first, held, names, sizes = TaskContext.get().partitionId(), 0, [], [], []
 
         def shard() -> pa.RecordBatch:

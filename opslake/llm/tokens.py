@@ -39,13 +39,14 @@ class WordEncoder:
     """Encodes texts with a tokenizer given as JSON text.
 
     ``spaces`` tells whether the vocabulary keeps white space, as byte-level
-    ones do.  Names of special tokens inside a text are ordinary text.
+    ones do.  The name of a special token inside a text becomes that token, as the
+    tokenizers library has it, or with ``names_as_text`` the ids of its letters.
     """
 
-    def __init__(self, tokenizer: str, spaces: bool):
+    def __init__(self, tokenizer: str, spaces: bool, names_as_text: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.spaces = Tokenizer.from_str(tokenizer), spaces
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = names_as_text
         self._forget()
 
     def _forget(self) -> None:
@@ -103,6 +104,6 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(tokenizer: str, spaces: bool) -> WordEncoder:
+def encoder(tokenizer: str, spaces: bool, names_as_text: bool = False) -> WordEncoder:
     """The worker's own encoder, kept from task to task."""
-    return WordEncoder(tokenizer, spaces)
+    return WordEncoder(tokenizer, spaces, names_as_text)

@@ -4,7 +4,8 @@ Only documents confirmed as toxic count as examples; all other text is
 unlabelled, and may be toxic too.  A linear classifier over words that are more
 frequent in the confirmed documents minimises a risk in which the share of toxic
 text among the unlabelled, the class prior, is taken out, and which never turns
-negative.  Both samples are bounded; every document is scored on its whole text.
+negative.  Words are counted over all documents.  The samples that the weights are
+fitted to are bounded, and every document is scored on its whole text.
 
 Defined results: a null text counts as empty and gets the score of a text
 without any telling word; without a confirmed document every score is 0.
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from opslake.llm.samples import bounded_rows
 from opslake.llm.text_arrays import LETTERS, Spans, lower_ascii, slices, words
+from opslake.operators.tagging import checked_broadcast
 
 POSITIVE_ROWS = 5_000
 UNLABELLED_ROWS = 20_000
@@ -53,27 +55,44 @@ def _words(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray,
         yield part, np.concatenate(found), np.concatenate(where)
 
 
-def _telling_words(samples: DataFrame, positives: int, unlabelled: int) -> np.ndarray:
-    """Words in enough confirmed documents that are twice as frequent there as elsewhere."""
-    def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _documents_with(texts: DataFrame, among: np.ndarray | None = None) -> dict[int, int]:
+    """In how many texts each word occurs; of the sorted words ``among`` only, else of those in enough texts to be telling."""
+    shared = texts.sparkSession.sparkContext.broadcast(among)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, found, at in _words(batch):
-                toxic = part.column("positive").to_numpy(zero_copy_only=False).astype(bool)
+            for _, found, at in _words(batch):
+                if shared.value is not None:
+                    known = np.isin(found, shared.value)
+                    found, at = found[known], at[known]
                 order = np.lexsort([at, found])
                 found, at = found[order], at[order]
                 once = np.append(True, (found[1:] != found[:-1]) | (at[1:] != at[:-1]))[:len(found)]
-                word, start = np.unique(found[once], return_index=True)
-                hits = np.add.reduceat(toxic[at[once]].astype(np.int64), start) if len(word) else np.array([], np.int64)
-                n = np.diff(np.append(start, once.sum()))
-                yield pa.record_batch({"word": pa.array(word.view(np.int64)), "hits": pa.array(hits, pa.int64()),
-                                       "rest": pa.array(n - hits, pa.int64())})
+                word, documents = np.unique(found[once], return_counts=True)
+                yield pa.record_batch({"word": pa.array(word.view(np.int64)), "documents": pa.array(documents, pa.int64())})
+
+    counts = texts.mapInArrow(count, "word long, documents long").groupBy("word").agg(F.sum("documents").alias("documents"))
+    least = 1 if among is not None else max(5, LEAST_SHARE * texts.count())
+    return {r["word"] & (1 << 64) - 1: r["documents"] for r in counts.where(F.col("documents") >= least).collect()}
 
-    counts = (samples.mapInArrow(seen, "word long, hits long, rest long").groupBy("word")
-              .agg(F.sum("hits").alias("hits"), F.sum("rest").alias("rest"))
-              .where(F.col("hits") >= max(5, LEAST_SHARE * positives)))
-    lift = (F.col("hits") / positives) / ((F.col("rest") + 1) / max(1, unlabelled))
-    best = counts.where(lift > 2).orderBy((F.col("hits") * F.log(lift)).desc(), "word").limit(VOCABULARY)
-    return np.sort(np.array([r["word"] for r in best.collect()], np.int64).view(np.uint64))
+
+def _telling_words(texts: DataFrame, toxic: DataFrame) -> np.ndarray:
+    """Words in enough confirmed documents that are twice as frequent there as in all other text.
+
+    All documents are counted.  A word must be in a hundredth of the confirmed ones, so at
+    most a hundred times as many words as a document has on average reach the driver.
+    """
+    ids = checked_broadcast(toxic, F.lit(8))
+    confirmed, others = texts.join(ids, "doc_id", "left_semi"), texts.join(ids, "doc_id", "left_anti")
+    hits = _documents_with(confirmed)
+    word = np.array(sorted(hits), np.uint64)
+    if not len(word):
+        return word
+    rest = _documents_with(others, word)
+    hit = np.array([hits[int(w)] for w in word], float)
+    lift = hit / confirmed.count() / ((np.array([rest.get(int(w), 0) for w in word]) + 1) / max(1, others.count()))
+    best = np.lexsort([word, -hit * np.log(lift)])
+    return np.sort(word[best[lift[best] > 2][:VOCABULARY]])
 
 
 def _present(found: np.ndarray, at: np.ndarray, vocabulary: np.ndarray, texts: int) -> np.ndarray:
@@ -122,8 +141,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, positive_rows: int = POSITI
     texts = docs.select("doc_id", "text")
     samples = (texts.join(confirmed, "doc_id").withColumn("positive", F.lit(True))
                .unionByName(bounded_rows(texts, unlabelled_rows).withColumn("positive", F.lit(False))))
-    sizes = {r[0]: r[1] for r in samples.groupBy("positive").count().collect()}
-    vocabulary = _telling_words(samples, max(1, sizes.get(True, 0)), sizes.get(False, 0))
+    vocabulary = _telling_words(texts, toxic)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

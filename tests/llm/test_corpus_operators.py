@@ -36,9 +36,9 @@ def tokenizer_path(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def ids_of(name, text):
+def ids_of(name, text, names_as_text=False):
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = names_as_text
     return np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
 
 
@@ -109,12 +109,18 @@ def test_frequent_passage_does_not_gather_in_one_task(spark, monkeypatch):
     assert met and met[0] >= 100
 
 
-def test_token_files_give_back_every_id(spark):
-    shards = token_store.write_tokens(documents(spark, ODD), read_tokenizer(tokenizer_path("byte_bpe_50k.json")))
+SPECIAL = ["<|endoftext|>", "a<|endoftext|>b <|endoftext|> c", " <|endoftext|>  <|endoftext|>\n", "<|endoftext|> <|endoftext|>x"]
+
+
+@pytest.mark.parametrize("names_as_text", [False, True])
+def test_token_files_give_back_every_id(spark, names_as_text):
+    texts = ODD + SPECIAL
+    shards = token_store.write_tokens(documents(spark, texts), read_tokenizer(tokenizer_path("byte_bpe_50k.json")),
+                                      names_as_text=names_as_text)
     before = 0
     found = {r.doc_id: tuple(r)[1:] for r in token_store.read_tokens(shards).collect()}
-    for i, text in enumerate(ODD):
-        ids = ids_of("byte_bpe_50k.json", text)
+    for i, text in enumerate(texts):
+        ids = ids_of("byte_bpe_50k.json", text, names_as_text)
         assert found[i] == (before, len(ids), zlib.crc32(ids.tobytes())), text
         before += len(ids)
 
@@ -128,11 +134,14 @@ def test_grammar_reads_any_range():
         assert (grammar.read(symbols, start, length) == ids[start:start + length]).all()
 
 
-def test_packing_places_every_id_once(spark):
-    sequences = packing.pack(documents(spark, ODD), read_tokenizer(tokenizer_path("word_bpe_49k.json")), length=256)
+@pytest.mark.parametrize("names_as_text", [False, True])
+def test_packing_places_every_id_once(spark, names_as_text):
+    texts = ODD + SPECIAL
+    sequences = packing.pack(documents(spark, texts), read_tokenizer(tokenizer_path("word_bpe_49k.json")), length=256,
+                             names_as_text=names_as_text)
     pieces = packing.list_pieces(sequences).collect()
-    for i, text in enumerate(ODD):
-        ids, at = ids_of("word_bpe_49k.json", text), 0
+    for i, text in enumerate(texts):
+        ids, at = ids_of("word_bpe_49k.json", text, names_as_text), 0
         for p in sorted((p for p in pieces if p.doc_id == i), key=lambda p: p.start):
             assert (p.start, p.doc_tokens) == (at, len(ids))
             assert p.ids_crc32 == zlib.crc32(ids[at:at + p.length].tobytes())
@@ -235,6 +244,15 @@ def test_toxicity_from_confirmed_examples(spark):
     assert max(r.score for r in toxicity.score_toxicity(docs, none).collect()) < 1e-9
 
 
+def test_telling_words_are_counted_over_all_documents(spark):
+    # "often" stands in every confirmed document, but in a third of the others too.
+    texts = [f"often vile {prose(k, 5)}" if k < 20 else f"{'often' if k % 3 else ''} {prose(k, 5)}" for k in range(200)]
+    toxic = spark.createDataFrame([(k,) for k in range(20)], "doc_id long")
+    vocabulary = toxicity._telling_words(documents(spark, texts).select("doc_id", "text"), toxic)
+    alone = toxicity._telling_words(documents(spark, ["vile"] * 20 + ["x"] * 20).select("doc_id", "text"), toxic)
+    assert list(vocabulary) == list(alone) and len(alone) == 1
+
+
 @pytest.mark.parametrize("run", [
     exact_copies.mark_copies, exact_copies.drop_copies, near_copies.near_copy_groups, repeated_passages.remove_repeated,
     lambda d: token_store.read_tokens(token_store.write_tokens(d, read_tokenizer(tokenizer_path("byte_bpe_50k.json")))),
