@@ -20,7 +20,9 @@ from tokenizers import Tokenizer
 from opslake.llm.text_arrays import Spans
 
 # Words kept by a worker before it starts afresh, at about 30 bytes each.
-WORDS_KEPT = 2_000_000
+WORDS_KEPT = 1_000_000
+# New words encoded at once; the library holds a few hundred bytes for each.
+WORDS_AT_ONCE = 4096
 # Tells a text's first word, which has no space before it, from the same word elsewhere.
 _OPENING = np.uint64(0x5851F42D4C957F2D)
 
@@ -55,13 +57,17 @@ class WordEncoder:
         self.ids = np.array([], np.uint32)
 
     def _learn(self, keys: np.ndarray, words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        made, counted = [], []
+        for a in range(0, len(words), WORDS_AT_ONCE):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(words[a:a + WORDS_AT_ONCE], add_special_tokens=False)]
+            counted.append(np.fromiter(map(len, found), np.int64, len(found)))
+            made.append(np.fromiter(chain.from_iterable(found), np.uint32, counted[-1].sum()))
+        sizes = np.concatenate(counted)
         at = np.searchsorted(self.keys, keys)
         self.keys = np.insert(self.keys, at, keys)
         self.starts = np.insert(self.starts, at, len(self.ids) + np.cumsum(sizes) - sizes)
         self.sizes = np.insert(self.sizes, at, sizes)
-        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum()))
+        self.ids = np.concatenate([self.ids, *made])
 
     def _find(self, keys: np.ndarray, words: pa.Array, before: str) -> tuple[np.ndarray, np.ndarray]:
         """Where the ids of each word start, and their number; new words are encoded with ``before`` in front."""
