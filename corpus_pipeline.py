@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opslake.llm import decontamination, exact_copies, near_copies, packing, quality
 from opslake.llm.queries import tokenizer_file
-from opslake.llm.staging import stage
+from opslake.llm.staging import small_batches, stage
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -53,6 +53,7 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the documents of ``folder``."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    for name, step in STAGES:
-        docs = stage(step(spark, docs, folder), name.replace(" ", "-"))
+    with small_batches(spark):
+        for name, step in STAGES:
+            docs = stage(step(spark, docs, folder), name.replace(" ", "-"))
     return docs
