@@ -18,7 +18,8 @@ placeholders leave too few plain words, as in a short question or a list of numb
 the item's own words are compared, and a document has to hold all of them in a row.
 
 Defined results: null texts have no window; an item of one or two words is found
-wherever they stand; repeated items or documents give one row per id.
+wherever they stand, but no document is dropped for an item of fewer than
+``LEAST_PLAIN`` words alone; repeated items or documents give one row per id.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ WINDOW = 10
 # At least so many words of a window are not placeholders.
 LEAST_PLAIN = 5
 FILTER_BITS = 24
+# A word; in scripts that put no spaces between words, a character.
+WORD = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]|[\p{L}\p{M}\p{N}]+"
 
 # Number words and units that become placeholders.
 NUMBER_WORDS = ("zero one two three four five six seven eight nine ten eleven twelve twenty thirty forty fifty "
@@ -202,6 +205,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without any benchmark item, all columns unchanged."""
-    leaks = stage(find_leaks(docs, benchmark).select("doc_id").distinct(), "leaks")
+    """The documents without any benchmark item, all columns unchanged.
+
+    Items of a few words, such as "Yes." or "The answer", stand in clean texts too and don't count here.
+    """
+    telling = benchmark.where(F.regexp_count("text", F.lit(WORD)) >= LEAST_PLAIN)
+    leaks = stage(find_leaks(docs, telling).select("doc_id").distinct(), "leaks")
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
