@@ -25,7 +25,7 @@ def connected(links: DataFrame) -> DataFrame:
     In every round each node moves to the first one, in a random order, among itself
     and its neighbours.  Nodes that meet become one, and links inside it vanish; each
     round leaves a fraction of the nodes, and a star needs one round.  Rounds are
-    written tables, and every group is reduced before it is shuffled.
+    written tables, so joins can split the links of a node that has very many.
     """
     edges = stage(links.select("a", "b").where("a != b").distinct(), "links")
     rounds = []
