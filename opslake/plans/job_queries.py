@@ -20,6 +20,7 @@ from ..sources.audit import read_batches, read_runs
 from ..sources.buckets import ROWS_PER_BUCKET
 from ..sources.quarantine import overwrite_quarantine, read_batch_quarantine, write_batch_quarantines
 from ..sources.snapshots import PublishError
+from ..sources.tables import table_path
 from . import gold_refresh, incremental, jobs
 from .inputs import Inputs
 
@@ -76,7 +77,7 @@ def quarantine_overwrite(spark: SparkSession, folder: str) -> DataFrame:
 def _bronze_lake(spark, folder, label):
     inp = Inputs(spark, folder)
     lake = _lake(spark, label)
-    lake.bronze.adopt(inp.bronze())
+    lake.bronze.register(table_path(folder, "bronze_current"))
     return inp, lake
 
 

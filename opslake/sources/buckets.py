@@ -98,7 +98,7 @@ class BucketedDataset(VersionedDataset):
         new, bucket_count = self._new
         last = rows[-1]
         rows = [(*r, None, None, bucket_count) for r in rows]
-        rows += [(last[0], version, None, None, last[4], bucket, n, bucket_count) for bucket, (version, n) in new.items()]
+        rows += [(last[0], version, None, None, last[4], None, bucket, n, bucket_count) for bucket, (version, n) in new.items()]
         return self.spark.createDataFrame(rows, BUCKET_COMMIT_SCHEMA)
 
     # Writing -------------------------------------------------------------
@@ -140,6 +140,11 @@ class BucketedDataset(VersionedDataset):
         return self.write_candidate(upsert_by_key(existing, incoming, key, keys_known_unique=keys_known_unique),
                                     bucket_count=bucket_count)
 
+    def register(self, folder: str) -> int:
+        """Publish the rows of an existing Parquet folder; they are copied, since each belongs in a bucket."""
+        self.publish(self.spark.read.parquet(folder))
+        return self.current()["seq"]
+
     # Reading -------------------------------------------------------------
 
     def _read(self, paths: list[str]) -> DataFrame:

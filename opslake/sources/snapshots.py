@@ -3,7 +3,9 @@
 Layout below a dataset root::
 
     versions/<version_id>/   one immutable Parquet snapshot per version
-    _commits/                Parquet rows (seq, version_id, batch_id, row_count, committed_at)
+    _commits/                Parquet rows (seq, version_id, batch_id, row_count, committed_at, folder)
+
+``folder`` is NULL but for a version that was registered where it already lay.
 
 A version becomes current only when its commit row is appended; the current
 version is the one named by the highest ``seq``.  One commit row both
@@ -31,6 +33,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("batch_id", T.StringType(), True),
     T.StructField("row_count", T.LongType(), True),
     T.StructField("committed_at", T.TimestampType(), False),
+    T.StructField("folder", T.StringType(), True),
 ])
 
 
@@ -157,7 +160,8 @@ class VersionedDataset:
         first = 0 if last is None else int(last) + 1
         ids = batch_id if isinstance(batch_id, list) else [batch_id]
         now = _dt.datetime.now(_dt.timezone.utc)
-        rows = [(first + i, candidate.version_id, b, candidate.row_count, now) for i, b in enumerate(ids)]
+        folder = None if candidate.path == self.version_path(candidate.version_id) else candidate.path
+        rows = [(first + i, candidate.version_id, b, candidate.row_count, now, folder) for i, b in enumerate(ids)]
         try:
             self._append_commit(self._commit_table(rows))
         except Exception as exc:
@@ -179,6 +183,15 @@ class VersionedDataset:
         self.commit(candidate, batch_id)
         return candidate
 
+    def register(self, folder: str) -> int:
+        """Make an existing Parquet folder the current version without copying it; returns the commit's seq.
+
+        The folder stays its owner's: it must not change while the version is in use,
+        and this dataset never removes it.
+        """
+        rows = self.spark.read.parquet(folder).count()
+        return self.commit(Candidate(new_version_id(), folder, rows))
+
     def adopt(self, snapshot: DataFrame, ledger: DataFrame | None = None) -> Candidate:
         """Start a dataset from existing state: past ledger rows, then ``snapshot`` as current.
 
@@ -207,7 +220,7 @@ class VersionedDataset:
         c = self.current()
         if c is None:
             raise NothingPublished(f"nothing published under {self.root}")
-        path = self.version_path(c["version_id"])
+        path = c["folder"] or self.version_path(c["version_id"])
         if not storage.exists(self.spark, path):
             raise NothingPublished(f"committed version folder is missing: {path}")
         return self.spark.read.parquet(path)

@@ -96,6 +96,18 @@ def test_adopt_keeps_ledger_and_makes_snapshot_current(spark, workdir):
     assert sorted(r["batch_id"] for r in ds.applied_batches().collect()) == ["b1", "b2"]
 
 
+def test_registered_folder_is_current_where_it_lies(spark, workdir):
+    folder = os.path.join(workdir, "elsewhere")
+    snap(spark, [(1, "a"), (2, "b")]).write.parquet(folder)
+    VersionedDataset(spark, os.path.join(workdir, "bronze")).register(folder)
+    ds = VersionedDataset(spark, os.path.join(workdir, "bronze"))
+    assert rows(ds.read_current()) == [(1, "a"), (2, "b")] and ds.current()["row_count"] == 2
+    assert not os.path.exists(ds.versions_path)
+    ds.publish(snap(spark, [(3, "c")]))
+    assert rows(ds.read_current()) == [(3, "c")]
+    assert spark.read.parquet(folder).count() == 2
+
+
 def test_quarantine_overwrite_even_when_empty(spark, workdir):
     path = os.path.join(workdir, "q")
     assert overwrite_quarantine(snap(spark, [(1, "a")]), path) == 1
