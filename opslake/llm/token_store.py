@@ -74,24 +74,30 @@ def compress(ids: np.ndarray, end_id: int = END_ID) -> tuple[Grammar, np.ndarray
         if len(symbols) < 2:
             break
         pair = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-        slot = ((pair * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
+        slot = ((pair * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _TABLE_BITS)).view(np.int64)
         owner = np.zeros(1 << _TABLE_BITS, np.uint64)
         owner[slot] = pair  # pairs that lose their slot get another chance in the next round
         usable = (owner[slot] == pair) & (symbols[:-1] != end_id)
         uses = np.bincount(slot[usable], minlength=len(owner))
-        worth = np.where(usable & (uses[slot] >= LEAST_USES), (uses[slot] << _TABLE_BITS) + slot + 1, 0)
+        value = np.where(uses >= LEAST_USES, (uses << _TABLE_BITS) + np.arange(1, len(owner) + 1), 0)
+        worth = value[slot] * usable
         # Of overlapping pairs the more frequent is replaced, of equal ones the first.
-        taken = (worth > np.append(0, worth[:-1])) & (worth >= np.append(worth[1:], 0))
-        taken &= np.bincount(slot[taken], minlength=len(owner))[slot] >= LEAST_USES
+        taken = worth > 0
+        taken[1:] &= worth[1:] > worth[:-1]
+        taken[:-1] &= worth[:-1] >= worth[1:]
         at = np.flatnonzero(taken)
+        paying = np.bincount(slot[at], minlength=len(owner)) >= LEAST_USES
+        at = at[paying[slot[at]]]
         if not len(at):
             break
-        made, which = np.unique(slot[at], return_inverse=True)
+        made, which = np.flatnonzero(paying), (np.cumsum(paying) - 1)[slot[at]]
         left, right = (owner[made] >> np.uint64(32)).astype(np.uint32), (owner[made] & np.uint64(0xFFFFFFFF)).astype(np.uint32)
         sizes = (grammar.lengths(left) + grammar.lengths(right)).astype(np.uint32)
         symbols = symbols.copy()
         symbols[at] = vocabulary + len(grammar.left) + which
-        symbols = np.delete(symbols, at + 1)
+        kept = np.ones(len(symbols), bool)
+        kept[at + 1] = False
+        symbols = symbols[kept]
         grammar = Grammar(vocabulary, *(np.concatenate(x) for x in (
             (grammar.left, left), (grammar.right, right), (grammar.sizes, sizes))))
     return grammar, symbols

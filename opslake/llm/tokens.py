@@ -21,6 +21,8 @@ from opslake.llm.text_arrays import Spans
 
 # Words kept by a worker before it starts afresh, at about 30 bytes each.
 WORDS_KEPT = 2_000_000
+# New words are encoded in lines of so many.
+WORDS_PER_LINE = 256
 # Tells a text's first word, which has no space before it, from the same word elsewhere.
 _OPENING = np.uint64(0x5851F42D4C957F2D)
 
@@ -51,26 +53,55 @@ class WordEncoder:
 
     def _forget(self) -> None:
         """Known words: their sorted 64-bit fingerprints, and where the ids of each lie in ``ids``."""
-        self.keys, self.starts, self.sizes = np.array([], np.uint64), np.array([], np.int64), np.array([], np.int64)
+        self.keys, self.starts, self.sizes = np.array([], np.uint64), np.array([], np.int64), np.array([], np.int32)
         self.ids = np.array([], np.uint32)
 
-    def _learn(self, keys: np.ndarray, words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
+    def _learn(self, keys: np.ndarray, words: pa.Array, opening: bool) -> None:
+        """Add words, which follow a space unless they are ``opening`` ones."""
+        in_line = np.zeros(len(words), bool)
+        if not (opening and self.spaces):
+            trimmed = pc.and_(pc.equal(pc.utf8_trim_whitespace(words), words), pc.greater(pc.binary_length(words), 0))
+            in_line = trimmed.to_numpy(zero_copy_only=False)
+        sizes, ids = np.zeros(len(words), np.int64), []
+        for some, encode in ((in_line, self._encode_lines), (~in_line, self._encode_singly)):
+            found, sizes[some] = encode(words.filter(pa.array(some)), "" if opening or not self.spaces else " ")
+            ids.append(found)
+        order = np.argsort(~in_line, kind="stable")
+        starts = np.empty(len(words), np.int64)
+        starts[order] = len(self.ids) + np.cumsum(sizes[order]) - sizes[order]
         at = np.searchsorted(self.keys, keys)
         self.keys = np.insert(self.keys, at, keys)
-        self.starts = np.insert(self.starts, at, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.starts = np.insert(self.starts, at, starts)
         self.sizes = np.insert(self.sizes, at, sizes)
-        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum()))
+        self.ids = np.concatenate([self.ids, *ids])
 
-    def _find(self, keys: np.ndarray, words: pa.Array, before: str) -> tuple[np.ndarray, np.ndarray]:
-        """Where the ids of each word start, and their number; new words are encoded with ``before`` in front."""
+    def _encode_singly(self, words: pa.Array, before: str) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and the number of ids of each."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast([before + w for w in words.to_pylist()], add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum()), sizes
+
+    def _encode_lines(self, words: pa.Array, _: str) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_encode_singly`` for words without white space at their ends: many together, told apart by their places."""
+        names, ends = words.to_pylist(), np.cumsum(pc.utf8_length(words).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
+        lines = range(0, len(names), WORDS_PER_LINE)
+        found = self.tokenizer.encode_batch([" " + " ".join(names[a:a + WORDS_PER_LINE]) for a in lines], add_special_tokens=False)
+        ids, sizes = [np.array([], np.uint32)], np.zeros(len(names), np.int64)
+        for a, line in zip(lines, found):
+            ids.append(np.array(line.ids, np.uint32))
+            places = np.fromiter((start for start, _ in line.offsets), np.int64, len(ids[-1]))
+            own = ends[a:a + WORDS_PER_LINE]
+            sizes[a:a + WORDS_PER_LINE] = np.bincount(np.searchsorted(own, places + (ends[a - 1] if a else 0), "right"), minlength=len(own))
+        return np.concatenate(ids), sizes
+
+    def _find(self, keys: np.ndarray, words: pa.Array, opening: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of each word start, and their number; ``opening`` words have no space before them."""
         at = np.searchsorted(self.keys, keys)
         new = np.append(self.keys, np.uint64(0))[at] != keys
         new |= at == len(self.keys)
         if new.any():
             fresh, which = np.unique(keys[new], return_index=True)
-            self._learn(fresh, [before + w for w in words.take(pa.array(np.flatnonzero(new)[which])).to_pylist()])
+            self._learn(fresh, words.take(pa.array(np.flatnonzero(new)[which])), opening)
             at = np.searchsorted(self.keys, keys)
         return self.starts[at], self.sizes[at]
 
@@ -93,10 +124,10 @@ class WordEncoder:
         names, place = coded.dictionary, coded.indices.to_numpy(zero_copy_only=False)
         ends = np.frombuffer(names.buffers()[1], np.int64)[names.offset:names.offset + len(names) + 1]
         keys = Spans(np.frombuffer(names.buffers()[2] or b"", np.uint8)[:ends[-1]]).of(ends[:-1], ends[1:])
-        starts, sizes = (x[place] for x in self._find(keys, names, " " if self.spaces else ""))
+        starts, sizes = (x[place] for x in self._find(keys, names, opening=False))
         if self.spaces:
             opening = place[first[:-1]]
-            starts[first[:-1]], sizes[first[:-1]] = self._find(keys[opening] ^ _OPENING, names.take(pa.array(opening)), "")
+            starts[first[:-1]], sizes[first[:-1]] = self._find(keys[opening] ^ _OPENING, names.take(pa.array(opening)), opening=True)
         before = np.append(0, np.cumsum(sizes))
         ids = self.ids[np.repeat(starts - before[:-1], sizes) + np.arange(before[-1])]
         ends = before[first[1:]]
