@@ -39,6 +39,8 @@ WINDOW = 10
 # At least so many words of a window are not placeholders.
 LEAST_PLAIN = 5
 FILTER_BITS = 24
+# Every word of a text takes several arrays, so fewer texts are handled at once than elsewhere.
+BYTES_AT_ONCE = 1 << 19
 # A word; in scripts that put no spaces between words, a character.
 WORD = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]|[\p{L}\p{M}\p{N}]+"
 
@@ -107,7 +109,7 @@ class Windows(NamedTuple):
 def _windows(batch: pa.RecordBatch, sizes: set[tuple[int, bool]] | None) -> Iterator[Windows]:
     """The windows of documents in the ``sizes`` (size, own) that the items have; without ``sizes``, those of items."""
     numbers, units = _fingerprints(NUMBER_WORDS), _fingerprints(UNITS)
-    for part, data, offsets in slices(batch):
+    for part, data, offsets in slices(batch, size=BYTES_AT_ONCE):
         if not len(data):
             continue
         # A point or comma between digits belongs to the number.

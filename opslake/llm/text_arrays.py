@@ -46,6 +46,13 @@ def slices(batch: pa.RecordBatch, column: str = "text", size: int = BYTES_AT_ONC
         yield (batch.slice(first, end - first), data[offsets[first]:offsets[end]],
                offsets[first:end + 1] - offsets[first])
         first = end
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give memory that is free again back to the system, which allocators of a long-lived worker otherwise keep."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 class Spans:
