@@ -243,8 +243,13 @@ def quarantine_by_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolution_sla_breaches(spark: SparkSession, folder: str) -> DataFrame:
-    """Resolved incidents per day, service and severity that took longer than their target."""
+    """Resolved incidents per day, service and severity that took longer than their target; no rows if a gate fails."""
     inp, lake = _silver_lake(spark, folder, "gold-sla")
-    jobs.job_gold_sla(lake, inp.table("sla_targets"))
-    return lake.gold_sla.read_current().select(
+    targets = inp.table("sla_targets")
+    try:
+        jobs.job_gold_sla(lake, targets)
+        breaches = lake.gold_sla.read_current()
+    except jobs.G.GateFailed:
+        breaches = _empty_like(spark, jobs.gold.sla_breaches(silver_enrich(inp.bronze()), targets))
+    return breaches.select(
         "resolution_date", "service", "severity", "target_minutes", "resolved_incident_count", "breach_count")
