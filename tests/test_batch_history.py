@@ -84,3 +84,41 @@ def test_landing_order_across_minutes(spark):
     found = [r.file_name for r in batches.ordered_safe_files(table).orderBy("apply_order").collect()]
     assert found == [name for name, _ in sorted(files, key=lambda f: (f[1], f[0]))]
     assert [r.n for r in batches.ordered_safe_files(table).select(F.max("apply_order").alias("n")).collect()] == [50]
+
+
+class LandedTogetherWithFault(LandedWithFault):
+    def records_of(self, file_names):
+        if "broken.csv" in file_names:
+            raise OSError("unreadable file")
+        return super().records_of(file_names)
+
+
+def made_up_history():
+    """Ten made-up files: new keys, updates, a rejected row, an empty file and an id that several files hold."""
+    files = [(f"f{i}.csv", [incident(f"INC-{i}"), incident("often", affected_users=i)]) for i in range(8)]
+    return files + [("f8.csv", [incident("INC-3", severity="SEV99"), incident("INC-0")]), ("f9.csv", [])]
+
+
+def test_many_submitted_files_share_a_version(spark, workdir):
+    lake, single = Lake(spark, f"{workdir}/many", rows_per_bucket=2), Lake(spark, f"{workdir}/single", rows_per_bucket=2)
+    made = landing(spark, made_up_history())
+    for each in (lake, single):
+        each.bronze.publish(incidents_df(spark, [incident("INC-2"), incident("INC-2"), incident("old")]))
+    results = incremental.process_landing(lake, made, RULES)
+    expected = incremental.process_pending(single, made, RULES)
+
+    def outcome(found):
+        return [(r.batch_id, r.status, r.valid_records, r.quarantined_records, r.published_records) for r in found]
+
+    assert outcome(results) == outcome(expected)
+    assert sorted(map(tuple, lake.bronze.read_current().collect())) == sorted(map(tuple, single.bronze.read_current().collect()))
+    assert lake.bronze.applied_batches().count() == 10 and lake.bronze.commits().select("version_id").distinct().count() == 2
+    assert [r.status for r in incremental.process_landing(lake, made, RULES)] == ["skipped"] * 10
+
+
+def test_one_unreadable_file_among_many(spark, workdir):
+    lake = Lake(spark, workdir, rows_per_bucket=2)
+    made = landing(spark, made_up_history()[:6] + [("broken.csv", [incident("Y")])])
+    incremental.process_landing(lake, LandedTogetherWithFault(made.lines, made.files(), made.fields), RULES)
+    found = {r.batch_id: (r.status, r.published_records) for r in audit.read_batches(spark, lake.batch_audit_path).collect()}
+    assert found == {f"f{i}": ("processed", i + 2) for i in range(6)} | {"broken": ("failed", None)}
