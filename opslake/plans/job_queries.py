@@ -187,7 +187,7 @@ def bronze_bucket_upsert(spark: SparkSession, folder: str, rows_per_bucket: int
 
 
 def batch_run_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """The audit record of every landed file, submitted one after another: processed, skipped or failed."""
+    """The audit record of every landed file, submitted in landing order: processed, skipped or failed."""
     inp, lake = _incremental_lake(spark, folder, "batch-audit")
     incremental.process_landing(lake, _landing(inp), inp.rules)
     return read_batches(spark, lake.batch_audit_path).drop("recorded_at")
@@ -197,7 +197,7 @@ def _with_pending_batches(spark, folder, label):
     """A lake with all pending files applied as one version, and the commit number before them."""
     inp, lake = _incremental_lake(spark, folder, label)
     before = lake.bronze.current()["seq"]
-    incremental.process_pending(lake, _landing(inp), inp.rules, group_size=FILES_PER_VERSION)
+    incremental.process_pending(lake, _landing(inp), inp.rules, group_size=None)
     return lake, before
 
 
