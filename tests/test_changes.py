@@ -134,7 +134,7 @@ def many_files(spark, data_dir, workdir):
     return workdir
 
 
-@pytest.mark.parametrize("name", ["bronze_changes", "silver_blockers"])
+@pytest.mark.parametrize("name", ["bronze_changes", "silver_blockers", "gold_refresh_by_change"])
 def test_all_pending_files_share_a_version(spark, many_files, monkeypatch, name):
     made, prepare = [], job_queries._incremental_lake
     monkeypatch.setattr(job_queries, "_incremental_lake", lambda *args: made.append(prepare(*args)) or made[-1])
