@@ -8,6 +8,8 @@ Parquet.
 
 from __future__ import annotations
 
+from math import isqrt
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +26,7 @@ from ..sources.tables import table_path
 from . import gold_refresh, incremental, jobs
 from .inputs import Inputs
 
+
 def _lake(spark: SparkSession, label: str) -> jobs.Lake:
     return jobs.Lake(spark, new_work_dir(spark, label))
 
@@ -171,11 +174,22 @@ def incremental_batch(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def bronze_bucket_upsert(spark: SparkSession, folder: str, rows_per_bucket: int = 20) -> DataFrame:
+def small_bucket_rows(snapshot_rows: int) -> int:
+    """Rows per bucket that let a small batch leave most of the snapshot untouched.
+
+    They grow with the square root of the snapshot, and so does the number of buckets: neither the
+    folders to write and list nor the rows that one key rewrites grow as fast as the table.
+    """
+    return max(20, isqrt(snapshot_rows) // 6)
+
+
+def bronze_bucket_upsert(spark: SparkSession, folder: str, rows_per_bucket: int | None = None) -> DataFrame:
     """Bronze after the next pending landed file, with each row's bucket and whether that was rewritten.
 
     Buckets are small here, so that one batch leaves most of them untouched.
     """
+    if rows_per_bucket is None:
+        rows_per_bucket = small_bucket_rows(Inputs(spark, folder).bronze().count())
     inp, lake = _incremental_lake(spark, folder, "bucket-upsert", rows_per_bucket)
     before = lake.bronze.current()["version_id"]
     incremental.process_next(lake, _landing(inp), inp.rules)

@@ -53,6 +53,8 @@ class BucketedDataset(VersionedDataset):
         self.key, self.rows_per_bucket = key, rows_per_bucket
         # The folders after this writer's last commit.
         self._folders: dict[int, tuple[str, int]] | None = None
+        # The rows of each bucket that the last audit read back, and the folder it read.
+        self._audited: tuple[str, dict[int, int]] | None = None
 
     def version_path(self, version_id: str) -> str:
         super().version_path(version_id)  # refuses unsafe ids
@@ -86,8 +88,9 @@ class BucketedDataset(VersionedDataset):
 
     def commit(self, candidate: BucketCandidate, batch_id: str | list[str] | None = None) -> int:
         """As for any dataset; the commit's ``row_count`` is that of the whole snapshot."""
-        written = self._read([candidate.path]).groupBy(BUCKET).count().collect()
-        new = {r[BUCKET]: (candidate.version_id, r["count"]) for r in written}
+        if self._audited is None or self._audited[0] != candidate.path:
+            self.count_written(candidate)
+        new = {bucket: (candidate.version_id, rows) for bucket, rows in self._audited[1].items()}
         kept = self.folders() if self.has_version() and candidate.bucket_count == self.bucket_count() else {}
         self._new, self._folders = (new, candidate.bucket_count), None
         seq = super().commit(replace(candidate, row_count=sum(n for _, n in (kept | new).values())), batch_id)
@@ -120,7 +123,9 @@ class BucketedDataset(VersionedDataset):
         df.write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
 
     def count_written(self, candidate: Candidate) -> int:
-        return self._read([candidate.path]).count()
+        found = self._read([candidate.path]).groupBy(BUCKET).count().collect()
+        self._audited = candidate.path, {r[BUCKET]: r["count"] for r in found}
+        return sum(self._audited[1].values())
 
     def upsert_candidate(self, incoming: DataFrame, key: str, keys_known_unique: bool = False) -> BucketCandidate:
         """Write the buckets that ``incoming`` touches, with its rows in place of those of the same key."""

@@ -124,3 +124,11 @@ def test_query_equals_upsert_of_the_whole_snapshot(spark, data_dir, name):
     assert found.groupBy("bucket").agg(F.count_distinct("rewritten").alias("n")).where("n > 1").isEmpty()
     # The smaller table has fewer buckets than the batch has keys.
     assert found.where("rewritten").count() < found.count() or name == "sf0.001"
+
+
+def test_small_buckets_grow_slower_than_the_snapshot():
+    rows = [1_000, 15_000, 1_500_000, 150_000_000]
+    sizes = [job_queries.small_bucket_rows(n) for n in rows]
+    counts = [n // size for n, size in zip(rows, sizes)]
+    assert sizes[:2] == [20, 20] and counts == sorted(counts)
+    assert counts[3] <= 11 * counts[2] and sizes[3] <= 11 * sizes[2]
