@@ -123,14 +123,16 @@ def test_queries_over_landed_files(spark, data_dir, name):
 
 @pytest.fixture()
 def many_files(spark, data_dir, workdir):
-    """Tables whose landing folder lists 1,001 more files, made up and empty."""
-    source = os.path.join(data_dir, "sf0.001")
-    for name in os.listdir(source):
-        if name != "landing_files.parquet":
-            os.symlink(os.path.join(source, name), os.path.join(workdir, name))
-    listed = spark.read.parquet(os.path.join(source, "landing_files.parquet"))
-    more = spark.range(1001).select(F.format_string("more_%04d.csv", "id").alias("file_name"), F.lit(ts("2026-01-01 00:00:00")).alias("landed_at"))
-    listed.select("file_name", "landed_at").unionByName(more).write.parquet(os.path.join(workdir, "landing_files.parquet"))
+    """Made-up tables with 1,001 landed files, all but three of them empty; only rules and contract are the shipped ones."""
+    for name in ("quality_rules", "contract_fields"):
+        os.symlink(os.path.join(data_dir, "sf0.001", f"{name}.parquet"), os.path.join(workdir, f"{name}.parquet"))
+    landed = landing(spark, FILES)
+    more = spark.range(998).select(F.format_string("more_%04d.csv", "id").alias("file_name"), F.lit(ts("2026-01-01 00:00:00")).alias("landed_at"))
+    ledger = "seq bigint, batch_id string, version_id string, committed_at timestamp"
+    tables = {"bronze_current": incidents_df(spark, [incident(i) for i in "ABCDEFGH"]), "batch_lines": landed.lines,
+              "landing_files": landed.files().unionByName(more), "applied_batches": spark.createDataFrame([], ledger)}
+    for name, table in tables.items():
+        table.write.parquet(os.path.join(workdir, f"{name}.parquet"))
     return workdir
 
 
@@ -139,5 +141,5 @@ def test_all_pending_files_share_a_version(spark, many_files, monkeypatch, name)
     made, prepare = [], job_queries._incremental_lake
     monkeypatch.setattr(job_queries, "_incremental_lake", lambda *args: made.append(prepare(*args)) or made[-1])
     getattr(job_queries, name)(spark, many_files)
-    commits = made[0][1].bronze.commits().where("batch_id like 'more%'")
+    commits = made[0][1].bronze.commits().where("batch_id is not null")
     assert commits.count() == 1001 and commits.select("version_id").distinct().count() == 1
