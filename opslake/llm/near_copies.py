@@ -8,8 +8,8 @@ compared; the others are verified on their whole sets.
 
 * Sizes fall into bands of ratio 1.25, and a document is sketched for its own
   band and the one below, where smaller partners lie.
-* A filter of the sketch parts that occur more than once, and the number of
-  parts that must agree, keep single documents out of every shuffle.
+* Parts are first met as four bytes each.  Only documents with as many repeated
+  parts as a similar text must share keep their sets and take part in later shuffles.
 * Equal sets are one class from the start.  A class is first verified against
   the smallest holder of each of its parts; other pairs of a part are compared
   only where these links have not joined them.
@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opslake.llm.components import connected
-from opslake.llm.repeats import repeat_filter
+from opslake.llm.repeats import repeat_filter, sets_that_repeat
 from opslake.llm.staging import stage
 from opslake.llm.text_arrays import NOT_SPACE, Spans, lower_ascii, mix, slices, words
 
@@ -138,6 +138,15 @@ def parity_bits(found: np.ndarray, first: np.ndarray) -> np.ndarray:
     return bits
 
 
+def _view_names(doc_ids: pa.Array, text: np.ndarray) -> np.ndarray:
+    """A 64-bit name for each view, from its document's id and its place among the document's views."""
+    ids = doc_ids.cast(pa.int64()).fill_null(0).to_numpy(zero_copy_only=False).view(np.uint64)
+    order = np.argsort(text, kind="stable")
+    place = np.empty(len(text), np.uint64)
+    place[order] = np.arange(len(text)) - np.searchsorted(text[order], text[order])
+    return mix(mix(ids)[text] + place)
+
+
 def _sketched(docs: DataFrame) -> DataFrame:
     """``doc_id, size, digest, views, shingles, bits``; the last three only where a similar text may exist.
 
@@ -145,22 +154,26 @@ def _sketched(docs: DataFrame) -> DataFrame:
     """
     text = docs.select("doc_id", "text")
 
-    def keys_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for _, found, first in shingles(batch):
-            yield sketch(found, first)[0]
+    def views_of(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for part, found, first in shingles(batch):
+            keys, view, text, needed = sketch(found, first)
+            yield keys, view, _view_names(part.column("doc_id"), text), needed
+
+    def names_twice(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        yield np.repeat(batch.column("name").to_numpy().view(np.uint64), 2)
 
     characters = text.agg(F.sum(F.length("text"))).first()[0] or 0
-    shared = docs.sparkSession.sparkContext.broadcast(repeat_filter(text, keys_of, characters // 8))
+    likely = stage(sets_that_repeat(text, views_of, characters // 8), "likely-views")
+    # The filter holds what occurs twice, so all of these names.
+    shared = docs.sparkSession.sparkContext.broadcast(repeat_filter(likely, names_twice, likely.count()))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, found, first in shingles(batch):
                 keys, view, text, needed = sketch(found, first)
-                again = shared.value.might_repeat(keys)
-                keys, view = keys[again], view[again]
-                held_keys = np.bincount(view, minlength=len(text))
-                enough = held_keys >= needed
+                enough = shared.value.might_repeat(_view_names(part.column("doc_id"), text))
                 keys, view = keys[enough[view]], view[enough[view]]
+                held_keys = np.bincount(view, minlength=len(text))
                 order = np.lexsort([view, text[view]])
                 views = np.flatnonzero(enough)
                 views = views[np.argsort(text[views], kind="stable")]

@@ -12,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from opslake.llm import (chats, decontamination, exact_copies, language, near_copies, packing, quality,
-                         repeated_passages, token_store, toxicity)
+                         repeated_passages, repeats, token_store, toxicity)
 from opslake.llm.tokens import read_tokenizer
 
 # The extra columns clash with names that the operators use inside.
@@ -77,6 +77,15 @@ def test_near_copies_match_all_pairs(spark):
     assert found == {i: (len(s), lowest[i]) for i, s in enumerate(sets)}
 
 
+def test_only_likely_near_copies_keep_their_sets(spark, monkeypatch):
+    """With many more repeated parts than a filter has bits, documents on their own are still told apart."""
+    monkeypatch.setattr(repeats, "MAX_FILTER_BITS", 13)
+    copied = [prose(k, 300) for k in range(60)]
+    texts = copied + [f"{text} changed" for text in copied] + [prose(100 + k, 300) for k in range(60)]
+    kept = {r.doc_id for r in near_copies._sketched(documents(spark, texts)).where("size(shingles) > 0").collect()}
+    assert set(range(120)) <= kept and len(kept) < 130
+
+
 @pytest.mark.parametrize("many", [repeated_passages.MANY_RUNS, 3, 0])
 def test_repeated_passages_match_every_window(spark, monkeypatch, many):
     monkeypatch.setattr(repeated_passages, "MANY_RUNS", many)
