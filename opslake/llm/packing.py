@@ -31,6 +31,8 @@ SENTENCE_CUT, INNER_CUT = 8, 64
 # Inside long sentences a cut is possible every so many ids.
 INNER_STEP = 256
 IDS_AT_ONCE = 1 << 20
+# Encoding takes several arrays per word, so fewer texts are handled at once than elsewhere.
+BYTES_AT_ONCE = 1 << 20
 
 _SEQUENCES = ("sequence_id long, n_tokens int, ids binary, "
               "pieces array<struct<doc_id:long,start:long,length:long,doc_tokens:long,offset:long>>")
@@ -115,7 +117,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_IDS, spaces: bo
             return pa.RecordBatch.from_pylist(rows, _arrow_schema())
 
         for batch in batches:
-            for rows, _, _ in slices(batch):
+            for rows, _, _ in slices(batch, size=BYTES_AT_ONCE):
                 new, at = own.encode(rows.column("text").fill_null(""), END_ID)
                 starts, sizes = np.append(starts, at[:-1] + len(ids)), np.append(sizes, np.diff(at))
                 ids, names = np.concatenate([ids, new]), names + rows.column("doc_id").to_pylist()

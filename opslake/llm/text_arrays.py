@@ -20,7 +20,7 @@ _powers: dict[int, np.ndarray] = {}
 def _power(base: int, n: int) -> np.ndarray:
     """``base`` to the powers 0 to n-1, modulo 2**64; kept for the worker's next batch."""
     if base not in _powers or len(_powers[base]) < n:
-        made = np.full(max(n, BYTES_AT_ONCE + 1), np.uint64(base))
+        made = np.full((n | 0xFFFF) + 1, np.uint64(base))
         made[0] = 1
         _powers[base] = np.multiply.accumulate(made)
     return _powers[base][:n]

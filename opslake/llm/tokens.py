@@ -19,8 +19,8 @@ from tokenizers import Tokenizer
 
 from opslake.llm.text_arrays import Spans
 
-# Words kept by a worker before it starts afresh, at about 30 bytes each.
-WORDS_KEPT = 2_000_000
+# With more words than this, a worker forgets those that it met in one slice of texts only.  A word takes about 35 bytes.
+WORDS_KEPT = 700_000
 # New words are encoded in lines of so many.
 WORDS_PER_LINE = 256
 # Tells a text's first word, which has no space before it, from the same word elsewhere.
@@ -49,12 +49,16 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.spaces = Tokenizer.from_str(tokenizer), spaces
         self.tokenizer.encode_special_tokens = names_as_text
-        self._forget()
-
-    def _forget(self) -> None:
-        """Known words: their sorted 64-bit fingerprints, and where the ids of each lie in ``ids``."""
+        # Known words: their sorted 64-bit fingerprints, where the ids of each lie in ``ids``, and whether it was met again.
         self.keys, self.starts, self.sizes = np.array([], np.uint64), np.array([], np.int64), np.array([], np.int32)
-        self.ids = np.array([], np.uint32)
+        self.ids, self.again = np.array([], np.uint32), np.array([], bool)
+
+    def _forget_rare(self) -> None:
+        """Keep the words that were met again since they were learned or last kept."""
+        starts, sizes = self.starts[self.again], self.sizes[self.again]
+        self.keys, self.sizes, self.starts = self.keys[self.again], sizes, np.cumsum(sizes, dtype=np.int64) - sizes
+        self.ids = self.ids[np.repeat(starts - self.starts, sizes) + np.arange(sizes.sum())]
+        self.again = np.zeros(len(self.keys), bool)
 
     def _learn(self, keys: np.ndarray, words: pa.Array, opening: bool) -> None:
         """Add words, which follow a space unless they are ``opening`` ones."""
@@ -73,6 +77,7 @@ class WordEncoder:
         self.keys = np.insert(self.keys, at, keys)
         self.starts = np.insert(self.starts, at, starts)
         self.sizes = np.insert(self.sizes, at, sizes)
+        self.again = np.insert(self.again, at, False)
         self.ids = np.concatenate([self.ids, *ids])
 
     def _encode_singly(self, words: pa.Array, before: str) -> tuple[np.ndarray, np.ndarray]:
@@ -99,6 +104,7 @@ class WordEncoder:
         at = np.searchsorted(self.keys, keys)
         new = np.append(self.keys, np.uint64(0))[at] != keys
         new |= at == len(self.keys)
+        self.again[at[~new]] = True
         if new.any():
             fresh, which = np.unique(keys[new], return_index=True)
             self._learn(fresh, words.take(pa.array(np.flatnonzero(new)[which])), opening)
@@ -118,7 +124,7 @@ class WordEncoder:
         if not len(texts):
             return np.array([], np.uint32), np.array([0])
         if len(self.keys) > WORDS_KEPT:
-            self._forget()
+            self._forget_rare()
         words, first = self._split(texts)
         coded = words.cast(pa.large_string()).dictionary_encode()
         names, place = coded.dictionary, coded.indices.to_numpy(zero_copy_only=False)

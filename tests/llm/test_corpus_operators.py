@@ -8,11 +8,12 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from opslake.llm import (chats, decontamination, exact_copies, language, near_copies, packing, quality,
-                         repeated_passages, repeats, token_store, toxicity)
+                         repeated_passages, repeats, token_store, tokens, toxicity)
 from opslake.llm.tokens import read_tokenizer
 
 # The extra columns clash with names that the operators use inside.
@@ -143,6 +144,21 @@ def test_grammar_reads_any_range():
         assert (grammar.read(symbols, start, length) == ids[start:start + length]).all()
 
 
+@pytest.mark.parametrize("name, spaces", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
+def test_rare_words_are_forgotten_and_frequent_ones_kept(monkeypatch, name, spaces):
+    monkeypatch.setattr(tokens, "WORDS_KEPT", 300)
+    encoder = tokens.WordEncoder(read_tokenizer(tokenizer_path(name)), spaces)
+    encoder.encode(pa.array(["often seen"]), 2)
+    often = set(encoder.keys.tolist())
+    for k in range(20):
+        texts = ["often seen " + " ".join(f"rare{k}x{i}" for i in range(100)), "often seen"]
+        ids, at = encoder.encode(pa.array(texts), 2)
+        for text, a, b in zip(texts, at, at[1:]):
+            assert (ids[a:b] == ids_of(name, text)).all()
+        assert len(encoder.keys) <= 300 + 110 and len(encoder.ids) == encoder.sizes.sum()
+        assert often <= set(encoder.keys.tolist())
+
+
 @pytest.mark.parametrize("names_as_text", [False, True])
 def test_packing_places_every_id_once(spark, names_as_text):
     texts = ODD + SPECIAL
