@@ -38,7 +38,7 @@ def without_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Packs the remaining documents into sequences; one row per piece of a document."""
-    return packing.list_pieces(packing.pack(docs, tokenizer_file("word_bpe_49k.json")))
+    return packing.list_pieces(packing.pack(docs, tokenizer_file("word_bpe_49k.json"), text_bytes=1 << 20))
 
 
 STAGES = [

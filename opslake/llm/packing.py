@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opslake.llm.text_arrays import slices
+from opslake.llm.text_arrays import BYTES_AT_ONCE, slices
 from opslake.llm.tokens import encoder
 
 SEQUENCE_IDS = 4096
@@ -31,8 +31,6 @@ SENTENCE_CUT, INNER_CUT = 8, 64
 # Inside long sentences a cut is possible every so many ids.
 INNER_STEP = 256
 IDS_AT_ONCE = 1 << 20
-# Encoding takes several arrays per word, so fewer texts are handled at once than elsewhere.
-BYTES_AT_ONCE = 1 << 20
 
 _SEQUENCES = ("sequence_id long, n_tokens int, ids binary, "
               "pieces array<struct<doc_id:long,start:long,length:long,doc_tokens:long,offset:long>>")
@@ -82,11 +80,12 @@ def _closing_ids(vocabulary: dict[str, int]) -> np.ndarray:
 
 
 def pack(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_IDS, spaces: bool = False,
-         names_as_text: bool = False) -> DataFrame:
+         names_as_text: bool = False, text_bytes: int = BYTES_AT_ONCE) -> DataFrame:
     """Sequences of at most ``length`` ids with the pieces of documents that they hold.
 
     ``ids`` are little-endian unsigned 32-bit integers without the padding.  With
     ``names_as_text``, names of special tokens inside texts don't become these tokens.
+    So many ``text_bytes`` are encoded at once: fewer take less memory and more time.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
@@ -117,7 +116,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_IDS, spaces: bo
             return pa.RecordBatch.from_pylist(rows, _arrow_schema())
 
         for batch in batches:
-            for rows, _, _ in slices(batch, size=BYTES_AT_ONCE):
+            for rows, _, _ in slices(batch, size=text_bytes):
                 new, at = own.encode(rows.column("text").fill_null(""), END_ID)
                 starts, sizes = np.append(starts, at[:-1] + len(ids)), np.append(sizes, np.diff(at))
                 ids, names = np.concatenate([ids, new]), names + rows.column("doc_id").to_pylist()
