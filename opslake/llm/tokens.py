@@ -49,10 +49,18 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.spaces = Tokenizer.from_str(tokenizer), spaces
         self.tokenizer.encode_special_tokens = names_as_text
+        self.after_space = self._ids_after_space() if spaces else None
         # Known words: their sorted 64-bit fingerprints, where the ids of each lie in ``ids``, and whether it was met again.
         self.keys, self.starts, self.sizes = np.array([], np.uint64), np.array([], np.int64), np.array([], np.int32)
         self.ids, self.again = np.array([], np.uint32), np.array([], bool)
 
+    def _ids_after_space(self) -> np.ndarray:
+        """Which ids stand for a string that starts with a space; byte-level vocabularies write that as ``Ġ``."""
+        names, added = self.tokenizer.get_vocab(), self.tokenizer.get_added_tokens_decoder()
+        out = np.zeros(max(names.values(), default=0) + 1, bool)
+        out[[i for name, i in names.items() if name.startswith(" " if i in added else "Ġ")]] = True
+        return out
+
     def _forget_rare(self) -> None:
         """Keep the words that were met again since they were learned or last kept."""
         starts, sizes = self.starts[self.again], self.sizes[self.again]
@@ -87,17 +95,29 @@ class WordEncoder:
         return np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum()), sizes
 
     def _encode_lines(self, words: pa.Array, _: str) -> tuple[np.ndarray, np.ndarray]:
-        """As ``_encode_singly`` for words without white space at their ends: many together, told apart by their places."""
-        names, ends = words.to_pylist(), np.cumsum(pc.utf8_length(words).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
-        lines = range(0, len(names), WORDS_PER_LINE)
-        found = self.tokenizer.encode_batch([" " + " ".join(names[a:a + WORDS_PER_LINE]) for a in lines], add_special_tokens=False)
-        ids, sizes = [np.array([], np.uint32)], np.zeros(len(names), np.int64)
-        for a, line in zip(lines, found):
-            ids.append(np.array(line.ids, np.uint32))
-            places = np.fromiter((start for start, _ in line.offsets), np.int64, len(ids[-1]))
-            own = ends[a:a + WORDS_PER_LINE]
-            sizes[a:a + WORDS_PER_LINE] = np.bincount(np.searchsorted(own, places + (ends[a - 1] if a else 0), "right"), minlength=len(own))
-        return np.concatenate(ids), sizes
+        """As ``_encode_singly`` for words without white space at their ends: many together, told apart by the spaces before them."""
+        names, ids, sizes = words.to_pylist(), [np.array([], np.uint32)], [np.array([], np.int64)]
+        for a in range(0, len(names), WORDS_PER_LINE):
+            line = names[a:a + WORDS_PER_LINE]
+            own, size = self._encode_by_space(line) or self._encode_by_place(line)
+            ids.append(own)
+            sizes.append(size)
+        return np.concatenate(ids), np.concatenate(sizes)
+
+    def _encode_by_space(self, line: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
+        """The ids of a line of words and the number of ids of each, if an id that starts with a space marks every word."""
+        if not self.spaces or any(" " in word for word in line):
+            return None
+        ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(line)], add_special_tokens=False)[0].ids, np.uint32)
+        starts = np.flatnonzero(self.after_space[ids])
+        return (ids, np.diff(starts, append=len(ids))) if len(starts) == len(line) else None
+
+    def _encode_by_place(self, line: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_encode_by_space`` for any words, by where the ids lie in the line."""
+        found = self.tokenizer.encode(" " + " ".join(line), add_special_tokens=False)
+        ends = np.cumsum([len(word) + 1 for word in line])
+        places = np.fromiter((start for start, _ in found.offsets), np.int64, len(found.ids))
+        return np.array(found.ids, np.uint32), np.bincount(np.searchsorted(ends, places, "right"), minlength=len(line))
 
     def _find(self, keys: np.ndarray, words: pa.Array, opening: bool) -> tuple[np.ndarray, np.ndarray]:
         """Where the ids of each word start, and their number; ``opening`` words have no space before them."""

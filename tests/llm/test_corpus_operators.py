@@ -159,6 +159,17 @@ def test_rare_words_are_forgotten_and_frequent_ones_kept(monkeypatch, name, spac
         assert often <= set(encoder.keys.tolist())
 
 
+def test_words_are_told_apart_by_their_spaces(monkeypatch):
+    """Plain words of a byte-level vocabulary need no places of their ids, which are slow to get; other words still do."""
+    encoder, lines = tokens.WordEncoder(read_tokenizer(tokenizer_path("byte_bpe_50k.json")), True), []
+    by_place = encoder._encode_by_place
+    monkeypatch.setattr(encoder, "_encode_by_place", lambda line: lines.append(line) or by_place(line))
+    for text, slow in (("Ġ don't Ġx <|endoftext|> é漢 🙂 " + prose(5, 900), False), ("one two  three four", True)):
+        lines.clear()
+        assert encoder.encode(pa.array([text]), 2)[0].tolist() == ids_of("byte_bpe_50k.json", text).tolist()
+        assert bool(lines) == slow
+
+
 @pytest.mark.parametrize("names_as_text", [False, True])
 def test_packing_places_every_id_once(spark, names_as_text):
     texts = ODD + SPECIAL
